@@ -20,7 +20,7 @@ def _c(col: str | Column) -> Column:
 
 def ntz_micros(col: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less (TIMESTAMP_NTZ) value, read as UTC."""
-    return F.timestampdiff("MICROSECOND", F.expr(_EPOCH_NTZ), _c(col))
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _c(col))
 
 
 def ts_micros(col: str | Column) -> Column:
@@ -30,7 +30,7 @@ def ts_micros(col: str | Column) -> Column:
 
 def ntz_from_micros(col: str | Column) -> Column:
     """UTC wall-clock TIMESTAMP_NTZ for epoch microseconds."""
-    return F.timestampadd("MICROSECOND", _c(col), F.expr(_EPOCH_NTZ))
+    return F.timestamp_add("MICROSECOND", _c(col), F.expr(_EPOCH_NTZ))
 
 
 def utc_date_from_seconds(seconds: str | Column) -> Column:
