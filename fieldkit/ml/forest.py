@@ -1,0 +1,49 @@
+"""Random forest with a hard majority vote over its trees (MLlib trees)."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fieldkit.ml.labels import decode
+
+
+def fit_random_forest(train: DataFrame, features: Sequence[str], code: str, trees: int = 100,
+                      seed: int = 42, max_depth: int = 20, max_bins: int = 64) -> RandomForestClassificationModel:
+    """Gini trees on bootstrap samples, sqrt(#features) candidates per split."""
+    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(train)
+    rf = RandomForestClassifier(featuresCol="_features", labelCol=code, numTrees=trees, impurity="gini",
+                                featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
+                                maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=1, seed=seed)
+    return rf.fit(assembled)
+
+
+def tree_votes(model: RandomForestClassificationModel, df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``_votes``: the array of every tree's predicted class code."""
+    out = VectorAssembler(inputCols=list(features), outputCol="_features").transform(df)
+    names = []
+    for i, tree in enumerate(model.trees):
+        name = f"_tree{i}"
+        tree = tree.copy().setFeaturesCol("_features").setPredictionCol(name)
+        tree = tree.setRawPredictionCol("").setProbabilityCol("")
+        out = tree.transform(out)
+        names.append(name)
+    return out.withColumn("_votes", F.array(*[F.col(n) for n in names])).drop(*names, "_features")
+
+
+def vote(votes: Column, n_classes: int) -> Column:
+    """Most frequent code in an array of codes; a tie goes to the lowest code."""
+    def is_code(c):
+        return lambda v: v == F.lit(float(c))
+    counts = [F.size(F.filter(votes, is_code(c))) for c in range(n_classes)]
+    best = F.greatest(*counts) if n_classes > 1 else counts[0]
+    return F.coalesce(*[F.when(counts[c] == best, F.lit(c)) for c in range(n_classes)])
+
+
+def forest_predict(model, df: DataFrame, features: Sequence[str], labels: list[str], out: str = "predicted") -> DataFrame:
+    voted = tree_votes(model, df, features)
+    return voted.withColumn(out, decode(vote(F.col("_votes"), len(labels)), labels)).drop("_votes")
