@@ -1,0 +1,143 @@
+"""Extremely randomised trees (Geurts, Ernst & Wehenkel 2006), grown level by level with
+DataFrame aggregates.
+
+Every (tree, training row) pair carries a bootstrap weight drawn from Poisson(1) by a
+seeded hash, the large-sample form of drawing n rows with replacement. At each level:
+
+1. one aggregate per (tree, node) gives weighted class totals, row counts and each
+   feature's range; pure nodes, nodes with fewer than ``min_split`` rows, nodes whose
+   features are all constant and nodes at ``max_depth`` become leaves;
+2. each other node draws ``max_features`` non-constant features and a uniform threshold
+   inside each one's range (seeded hashes of tree, node and feature);
+3. one aggregate per (tree, node, candidate, side, class) scores the candidates by
+   weighted Gini impurity; the best (lowest feature index on a tie) becomes the split;
+4. rows move to child ``2 node`` (value <= threshold) or ``2 node + 1``.
+
+Assignments are checkpointed per level. Prediction walks query rows down all trees the
+same way and takes a majority vote over trees (lowest class code on a tie).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fieldkit.ml.split import uniform_hash
+from fieldkit.session import materialize
+
+
+def _poisson1(u: Column, kmax: int = 12) -> Column:
+    """Inverse CDF of Poisson(1) at u."""
+    cdf, term = 0.0, math.exp(-1.0)
+    expr = F.lit(kmax)
+    bounds = []
+    for k in range(kmax):
+        cdf += term
+        bounds.append(cdf)
+        term /= (k + 1)
+    for k in range(kmax - 1, -1, -1):
+        expr = F.when(u < F.lit(bounds[k]), F.lit(k)).otherwise(expr)
+    return expr
+
+
+@dataclass
+class ExtraTreesModel:
+    splits: DataFrame
+    leaves: DataFrame
+    n_classes: int
+    max_depth: int
+
+
+def fit_extra_trees(train: DataFrame, features: Sequence[str], code: str, key: str, n_classes: int,
+                    n_trees: int = 200, seed: int = 42, max_features: int | None = None,
+                    max_depth: int = 30, min_split: int = 2) -> ExtraTreesModel:
+    """Grow ``n_trees`` trees on rows keyed by ``key`` with integer class ``code``."""
+    features = list(features)
+    d = len(features)
+    m = max_features or max(1, int(math.sqrt(d)))
+    rows = train.select(F.col(key).alias("_rid"), F.col(code).cast("int").alias("_y"),
+                        F.array(*[F.col(f).cast("double") for f in features]).alias("_x"))
+    rows = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+    rows = rows.withColumn("_w", _poisson1(uniform_hash(seed, "tree", "_rid"))).where("_w > 0")
+    active = materialize(rows.withColumn("node", F.lit(1).cast("long")))
+    splits, leaves = [], []
+    for depth in range(max_depth + 1):
+        if active.isEmpty():
+            break
+        stats = active.groupBy("tree", "node").agg(
+            F.array(*[F.sum(F.when(F.col("_y") == c, F.col("_w")).otherwise(0)) for c in range(n_classes)]).alias("_cw"),
+            F.count("*").alias("_rows"),
+            F.array(*[F.min(F.col("_x")[j]) for j in range(d)]).alias("_lo"),
+            F.array(*[F.max(F.col("_x")[j]) for j in range(d)]).alias("_hi"))
+        n_present = F.size(F.filter("_cw", lambda w: w > 0))
+        varying = F.size(F.filter(F.arrays_zip("_lo", "_hi"), lambda z: z["_hi"] > z["_lo"]))
+        is_leaf = (n_present <= 1) | (F.col("_rows") < min_split) | (varying == 0) | F.lit(depth == max_depth)
+        stats = materialize(stats.withColumn("_leaf", is_leaf))
+        best_class = F.array_position(F.col("_cw"), F.array_max("_cw")) - 1
+        leaves.append(materialize(stats.where("_leaf").select("tree", "node", best_class.cast("int").alias("code"))))
+        open_nodes = stats.where(~F.col("_leaf"))
+        cand = open_nodes.select("tree", "node", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(d - 1))).alias("j"))
+        cand = cand.withColumns({"_l": F.col("_lo")[F.col("j")], "_h": F.col("_hi")[F.col("j")]}).where("_h > _l")
+        cand = cand.withColumn("_pri", uniform_hash(seed + 1, "tree", "node", "j"))
+        cand = cand.withColumn("_r", F.row_number().over(Window.partitionBy("tree", "node").orderBy("_pri", "j")))
+        cand = cand.where(F.col("_r") <= m).select(
+            "tree", "node", "j", (F.col("_l") + uniform_hash(seed + 2, "tree", "node", "j") * (F.col("_h") - F.col("_l"))).alias("thr"))
+        cand = materialize(cand)
+        if cand.isEmpty():
+            break
+        ev = active.join(cand, ["tree", "node"]).withColumn("_left", F.col("_x")[F.col("j")] <= F.col("thr"))
+        side = ev.groupBy("tree", "node", "j", "thr", "_left").agg(
+            *[F.sum(F.when(F.col("_y") == c, F.col("_w")).otherwise(0)).alias(f"_c{c}") for c in range(n_classes)])
+        tot = sum(F.col(f"_c{c}") for c in range(n_classes))
+        gini_w = tot - sum(F.col(f"_c{c}") * F.col(f"_c{c}") for c in range(n_classes)) / tot
+        score = side.groupBy("tree", "node", "j", "thr").agg(F.sum(gini_w).alias("_imp"))
+        best = score.groupBy("tree", "node").agg(F.min(F.struct("_imp", "j", "thr")).alias("_b")).select(
+            "tree", "node", F.col("_b.j").alias("j"), F.col("_b.thr").alias("thr"))
+        best = materialize(best)
+        splits.append(best)
+        moved = active.join(best, ["tree", "node"]).withColumn(
+            "node", F.col("node") * 2 + F.when(F.col("_x")[F.col("j")] <= F.col("thr"), 0).otherwise(1))
+        active = materialize(moved.drop("j", "thr"))
+    split_df = materialize(_union(splits)) if splits else None
+    leaf_df = materialize(_union(leaves)) if leaves else None
+    return ExtraTreesModel(split_df, leaf_df, n_classes, max_depth)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def predict_extra_trees(model: ExtraTreesModel, df: DataFrame, features: Sequence[str], key: str,
+                        out: str = "code") -> DataFrame:
+    """``key, out``: majority class code over the trees for every row of ``df``."""
+    rows = df.select(F.col(key).alias("_qid"), F.array(*[F.col(f).cast("double") for f in features]).alias("_x"))
+    if model.leaves is None:
+        return df.sparkSession.createDataFrame([], rows.schema).select(
+            F.col("_qid").alias(key), F.lit(None).cast("int").alias(out))
+    n_trees = model.leaves.agg(F.max("tree")).first()[0] + 1
+    walking = materialize(rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
+                          .withColumn("node", F.lit(1).cast("long")))
+    votes = [walking.where(F.lit(False)).select("_qid", F.lit(None).cast("int").alias("code"))]
+    for _ in range(model.max_depth + 2):
+        if walking.isEmpty():
+            break
+        done = walking.join(model.leaves, ["tree", "node"])
+        votes.append(materialize(done.select("_qid", "code")))
+        if model.splits is None:
+            break
+        step = walking.join(model.splits, ["tree", "node"]).withColumn(
+            "node", F.col("node") * 2 + F.when(F.col("_x")[F.col("j")] <= F.col("thr"), 0).otherwise(1))
+        walking = materialize(step.select("_qid", "_x", "tree", "node"))
+    allv = votes[0]
+    for v in votes[1:]:
+        allv = allv.unionByName(v)
+    c = allv.groupBy("_qid", "code").agg(F.count("*").alias("_v"))
+    best = c.groupBy("_qid").agg(F.min(F.struct((-F.col("_v")).alias("_nv"), "code")).alias("_b"))
+    return best.select(F.col("_qid").alias(key), F.col("_b.code").alias(out))
