@@ -40,7 +40,7 @@ def read_comments_json(spark: SparkSession, path: str) -> DataFrame:
 
     Only declared fields are parsed, so schema inference and unused columns cost nothing.
     """
-    return spark.read.schema(COMMENT_SCHEMA).json(path)
+    return spark.read.schema(COMMENT_SCHEMA).option("recursiveFileLookup", "true").json(path)
 
 
 @dataclass
@@ -69,8 +69,10 @@ def parse_json_objects(lines: DataFrame, schema: T.StructType, text_col: str = "
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines of every file under ``path`` (gzip handled by extension) with the file path."""
-    return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_name"))
+    """Text lines of every file under ``path``, sub-folders included (gzip handled by
+    extension), with the file path."""
+    return (spark.read.option("recursiveFileLookup", "true").text(path)
+                 .select("value", F.col("_metadata.file_path").alias("file_name")))
 
 
 def ingest_comments_json(spark: SparkSession, in_dir: str, out_table: str,

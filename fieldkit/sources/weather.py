@@ -22,37 +22,27 @@ OBSERVATION_COLUMNS = [f.name for f in OBSERVATION_SCHEMA.fields]
 
 def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless observation CSV files (plain or gzip); empty fields are NULL."""
-    return spark.read.schema(OBSERVATION_SCHEMA).csv(path, header=False)
-
-
-def split_observation_lines(lines: DataFrame, text_col: str = "value",
-                            file_col: str = "file_name") -> tuple[DataFrame, DataFrame]:
-    """Well-formed rows and quarantined lines of raw observation text.
-
-    A line is well formed with exactly eight comma-separated fields and a value field
-    that is empty or a 32-bit integer. Empty fields become NULL."""
-    f = F.split(F.col(text_col), ",", -1)
-    value_ok = (f[3] == "") | f[3].try_cast("int").isNotNull()
-    ok = (F.size(f) == 8) & value_ok
-    tagged = lines.withColumn("_f", f).withColumn("_ok", ok)
-    cols = []
-    for i, field in enumerate(OBSERVATION_SCHEMA.fields):
-        raw = F.col("_f")[i]
-        val = F.when(raw == "", F.lit(None)).otherwise(raw)
-        cols.append((val.try_cast("int") if field.name == "value" else val).alias(field.name))
-    good = tagged.where("_ok").select(*cols)
-    bad = tagged.where(~F.col("_ok")).select(F.col(file_col).alias("file_name"), F.col(text_col).alias("line"))
-    return good, bad
+    return spark.read.schema(OBSERVATION_SCHEMA).option("recursiveFileLookup", "true").csv(path, header=False)
 
 
 def ingest_observations(spark: SparkSession, in_dir: str, out_table: str, quarantine_dir: str) -> dict:
-    """Load raw observation CSV files into a Parquet table, quarantining malformed lines."""
+    """Load raw observation CSV files into a Parquet table, quarantining malformed lines.
+
+    The CSV reader flags a line whose field count differs from the schema or whose value
+    is not a 32-bit integer by filling the corrupt-record column with its text; such lines
+    go to the quarantine with their file name. The flagged rows are checkpointed so both
+    writes read the files once."""
     from fieldkit.session import materialize
-    from fieldkit.sources.comments import read_lines
 
-    lines = materialize(read_lines(spark, in_dir))
-    good, bad = split_observation_lines(lines)
+    schema = T.StructType(OBSERVATION_SCHEMA.fields + [T.StructField("_corrupt", T.StringType())])
+    rows = (spark.read.schema(schema).option("mode", "PERMISSIVE")
+                 .option("columnNameOfCorruptRecord", "_corrupt").option("recursiveFileLookup", "true")
+                 .csv(in_dir, header=False)
+                 .withColumn("file_name", F.col("_metadata.file_path")))
+    rows = materialize(rows)
+    good = rows.where(F.col("_corrupt").isNull()).select(*OBSERVATION_COLUMNS)
+    bad = rows.where(F.col("_corrupt").isNotNull()).select("file_name", F.col("_corrupt").alias("line"))
     good.write.mode("overwrite").parquet(out_table)
     bad.write.mode("overwrite").parquet(quarantine_dir)
-    return {"read": lines.count(), "written": spark.read.parquet(out_table).count(),
+    return {"read": rows.count(), "written": spark.read.parquet(out_table).count(),
             "quarantined": spark.read.parquet(quarantine_dir).count()}
