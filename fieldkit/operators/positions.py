@@ -32,6 +32,7 @@ def positions(df: DataFrame, by: Sequence[str], order: str, descending: bool = F
     cells = cells.withColumn("_offset", F.coalesce(F.sum("_cell").over(w_cells), F.lit(0))).drop("_cell")
     keys = [*by, order, "_salt"]
     joined = x.join(cells, on=keys, how="inner")
-    w_rows = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in df.columns if c not in keys])
+    rest = [F.col(c) for c in df.columns if c not in keys] or [F.col("_salt")]
+    w_rows = Window.partitionBy(*keys).orderBy(*rest)
     out = joined.withColumn(name, F.row_number().over(w_rows) - 1 + F.col("_offset"))
     return out.drop("_salt", "_offset")
