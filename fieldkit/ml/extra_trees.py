@@ -66,8 +66,6 @@ def fit_extra_trees(train: DataFrame, features: Sequence[str], code: str, key: s
     active = materialize(rows.withColumn("node", F.lit(1).cast("long")))
     splits, leaves = [], []
     for depth in range(max_depth + 1):
-        if active.isEmpty():
-            break
         stats = active.groupBy("tree", "node").agg(
             F.array(*[F.sum(F.when(F.col("_y") == c, F.col("_w")).otherwise(0)) for c in range(n_classes)]).alias("_cw"),
             F.count("*").alias("_rows"),
@@ -78,7 +76,7 @@ def fit_extra_trees(train: DataFrame, features: Sequence[str], code: str, key: s
         is_leaf = (n_present <= 1) | (F.col("_rows") < min_split) | (varying == 0) | F.lit(depth == max_depth)
         stats = materialize(stats.withColumn("_leaf", is_leaf))
         best_class = F.array_position(F.col("_cw"), F.array_max("_cw")) - 1
-        leaves.append(materialize(stats.where("_leaf").select("tree", "node", best_class.cast("int").alias("code"))))
+        leaves.append(stats.where("_leaf").select("tree", "node", best_class.cast("int").alias("code")))
         open_nodes = stats.where(~F.col("_leaf"))
         cand = open_nodes.select("tree", "node", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(d - 1))).alias("j"))
         cand = cand.withColumns({"_l": F.col("_lo")[F.col("j")], "_h": F.col("_hi")[F.col("j")]}).where("_h > _l")
@@ -86,9 +84,6 @@ def fit_extra_trees(train: DataFrame, features: Sequence[str], code: str, key: s
         cand = cand.withColumn("_r", F.row_number().over(Window.partitionBy("tree", "node").orderBy("_pri", "j")))
         cand = cand.where(F.col("_r") <= m).select(
             "tree", "node", "j", (F.col("_l") + uniform_hash(seed + 2, "tree", "node", "j") * (F.col("_h") - F.col("_l"))).alias("thr"))
-        cand = materialize(cand)
-        if cand.isEmpty():
-            break
         ev = active.join(cand, ["tree", "node"]).withColumn("_left", F.col("_x")[F.col("j")] <= F.col("thr"))
         side = ev.groupBy("tree", "node", "j", "thr", "_left").agg(
             *[F.sum(F.when(F.col("_y") == c, F.col("_w")).otherwise(0)).alias(f"_c{c}") for c in range(n_classes)])
@@ -98,6 +93,8 @@ def fit_extra_trees(train: DataFrame, features: Sequence[str], code: str, key: s
         best = score.groupBy("tree", "node").agg(F.min(F.struct("_imp", "j", "thr")).alias("_b")).select(
             "tree", "node", F.col("_b.j").alias("j"), F.col("_b.thr").alias("thr"))
         best = materialize(best)
+        if best.isEmpty():
+            break
         splits.append(best)
         moved = active.join(best, ["tree", "node"]).withColumn(
             "node", F.col("node") * 2 + F.when(F.col("_x")[F.col("j")] <= F.col("thr"), 0).otherwise(1))

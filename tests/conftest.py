@@ -15,6 +15,9 @@ def spark():
     session = (SparkSession.builder.master("local[4]")
                .appName("fieldkit-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "6g")
+               .config("spark.sql.ui.retainedExecutions", "50")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", ckpt)
