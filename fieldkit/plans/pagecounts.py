@@ -47,10 +47,9 @@ def quarantined_pagecounts(lines: DataFrame) -> DataFrame:
 
 
 def read_pagecount_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw page-count text files as ``file_name, line`` (the file's base name)."""
-    return spark.read.text(path).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
-        F.col("value").alias("line"))
+    """Raw page-count text files as ``file_name, line``; ``file_name`` is the file's full
+    path, in which the hour pattern is found wherever it appears (file or folder name)."""
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
 def pagecount_parse(spark: SparkSession, folder: str) -> DataFrame:
