@@ -139,8 +139,9 @@ def levene_test(df: DataFrame, by: Sequence[str], sample: str, value: str,
 
 
 def mann_whitney(df: DataFrame, by: Sequence[str], sample: str, value: str,
-                 first, second) -> DataFrame:
-    """Two-sided Mann-Whitney test; the statistic is U of sample ``first``.
+                 first, second, with_p: bool = True) -> DataFrame:
+    """Two-sided Mann-Whitney test; the statistic is U of sample ``first``. Without
+    ``with_p`` the normal deviate ``_z`` is returned instead of the p-value.
 
     Ranks come from counts per distinct value: a window over each group's distinct values
     (not its rows) accumulates counts into mid-ranks."""
@@ -168,7 +169,8 @@ def mann_whitney(df: DataFrame, by: Sequence[str], sample: str, value: str,
     ok = (n1 > 0) & (n2 > 0)
     out = agg.select(*by_, _null_unless(ok, u1).alias("statistic"),
                      _null_unless(ok & (sigma > 0), z).alias("_z"))
-    out = out.select(*by_, "statistic", normal_two_sided_p(F.col("_z")).alias("p_value"))
+    if with_p:
+        out = out.select(*by_, "statistic", normal_two_sided_p(F.col("_z")).alias("p_value"))
     return out.drop("_all") if drop else out
 
 

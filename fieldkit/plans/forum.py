@@ -18,7 +18,8 @@ from fieldkit.functions.text import rating, words
 from fieldkit.operators.groups import bounded_broadcast, rows_at_group_max
 from fieldkit.operators.histogram import auto_bin_histogram
 from fieldkit.operators.quantiles import exact_quantiles
-from fieldkit.operators.stats import levene_test, mann_whitney, normality_test, t_test
+from fieldkit.functions import pvalues as pv
+from fieldkit.operators.stats import k2_columns, mann_whitney, pooled_t
 from fieldkit.session import materialize
 from fieldkit.sources.tables import load
 
@@ -167,42 +168,71 @@ def weekend_tests(daily: DataFrame, by: list[str]) -> DataFrame:
     """The twelve weekday-against-weekend tests for each group of daily counts.
 
     ``daily`` has ``*by, date, comment_count``. Dates outside ISO years 2012-2013 are
-    dropped. Returns ``*by, variant, test, statistic, p_value``. The daily counts are
-    checkpointed once, since all twelve tests read them; each sample holds at most one
-    value per calendar day, which bounds the per-sample medians."""
+    dropped. Returns ``*by, variant, test, statistic, p_value``.
+
+    The three variants (raw counts, their logs, weekly means) are stacked into one long
+    table and checkpointed. One aggregate gives every sample's moments and median (a sample
+    holds at most one value per calendar day, which bounds the median's buffer), one more
+    gives the Brown-Forsythe deviations, and Mann-Whitney ranks come from counts per
+    distinct value. All p-values are computed in one final step."""
     d = with_iso_calendar(daily).where(F.col("iso_year").isin(2012, 2013))
-    d = materialize(d.select(*by, "date", "comment_count", "iso_year", "iso_week", "is_weekday"))
     d = d.withColumn("day", F.when(F.col("is_weekday"), F.lit("weekday")).otherwise(F.lit("weekend")))
     d = d.withColumn("count", F.col("comment_count").cast("double"))
-    d = d.withColumn("log_count", F.log(F.col("count")))
-    weekly = (d.groupBy(*by, "iso_year", "iso_week", "day")
-               .agg(F.avg("count").alias("weekly_mean")))
-
-    def tagged(df: DataFrame, variant: str, test: str) -> DataFrame:
-        return df.select(*by, F.lit(variant).alias("variant"), F.lit(test).alias("test"),
-                         F.col("statistic").cast("double"), F.col("p_value").cast("double"))
-
-    def normal(df, value, day):
-        return normality_test(df.where(F.col("day") == day), by, value).drop("n")
-
-    parts = [
-        tagged(t_test(d, by, "day", "count", "weekend", "weekday"), "raw", "t"),
-        tagged(normal(d, "count", "weekday"), "raw", "normal_weekday"),
-        tagged(normal(d, "count", "weekend"), "raw", "normal_weekend"),
-        tagged(levene_test(d, by, "day", "count", small_groups=True), "raw", "levene"),
-        tagged(mann_whitney(d, by, "day", "count", "weekday", "weekend"), "raw", "mannwhitney"),
-        tagged(normal(d, "log_count", "weekday"), "log", "normal_weekday"),
-        tagged(normal(d, "log_count", "weekend"), "log", "normal_weekend"),
-        tagged(levene_test(d, by, "day", "log_count", small_groups=True), "log", "levene"),
-        tagged(t_test(weekly, by, "day", "weekly_mean", "weekday", "weekend"), "weekly", "t"),
-        tagged(normal(weekly, "weekly_mean", "weekday"), "weekly", "normal_weekday"),
-        tagged(normal(weekly, "weekly_mean", "weekend"), "weekly", "normal_weekend"),
-        tagged(levene_test(weekly, by, "day", "weekly_mean", small_groups=True), "weekly", "levene"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    weekly = (d.groupBy(*by, "iso_year", "iso_week", "day").agg(F.avg("count").alias("value"))
+               .select(*by, F.lit("weekly").alias("variant"), "day", "value"))
+    long = (d.select(*by, F.lit("raw").alias("variant"), "day", F.col("count").alias("value"))
+             .unionByName(d.select(*by, F.lit("log").alias("variant"), "day", F.log("count").alias("value")))
+             .unionByName(weekly))
+    long = materialize(long)
+    keys = [*by, "variant"]
+    m = long.groupBy(*keys, "day").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_samp("value").alias("var"),
+        F.var_pop("value").alias("var_pop"), F.skewness("value").alias("g1"), F.kurtosis("value").alias("g2"),
+        F.percentile("value", 0.5).alias("med"))
+    m = materialize(m)
+
+    rows = []
+    # normality of each sample
+    k2, _ = k2_columns(F.col("n"), F.col("g1"), F.col("g2"), F.col("var_pop"))
+    rows.append(m.select(*keys, F.concat(F.lit("normal_"), F.col("day")).alias("test"), k2.alias("statistic"),
+                         F.lit(pv.CHI2_UPPER).alias("kind"), F.lit(2.0).alias("a"), F.lit(None).cast("double").alias("b")))
+    # t tests: raw is weekend minus weekday, weekly is weekday minus weekend; no t for logs
+    side = lambda day, c: F.max(F.when(F.col("day") == day, F.col(c)))
+    wide = m.groupBy(*keys).agg(*[side(day, c).alias(f"{c}_{day}") for day in ("weekday", "weekend")
+                                  for c in ("n", "mean", "var")])
+    first = F.when(F.col("variant") == "raw", F.lit("weekend")).otherwise(F.lit("weekday"))
+    pick = lambda c, first_side: F.when(first_side, F.col(f"{c}_weekend")).otherwise(F.col(f"{c}_weekday"))
+    is_we = first == "weekend"
+    t, dof = pooled_t(F.coalesce(pick("n", is_we), F.lit(0)), pick("mean", is_we), pick("var", is_we),
+                      F.coalesce(pick("n", ~is_we), F.lit(0)), pick("mean", ~is_we), pick("var", ~is_we))
+    rows.append(wide.where(F.col("variant") != "log").select(
+        *keys, F.lit("t").alias("test"), t.alias("statistic"), F.lit(pv.T_TWO_SIDED).alias("kind"),
+        dof.alias("a"), F.lit(None).cast("double").alias("b")))
+    # Brown-Forsythe on absolute deviations from each sample's median
+    z = long.join(m.select(*keys, "day", "med"), [*keys, "day"]).withColumn("z", F.abs(F.col("value") - F.col("med")))
+    zs = z.groupBy(*keys, "day").agg(F.count("z").alias("zn"), F.avg("z").alias("zbar"),
+                                     (F.var_pop("z") * F.count("z")).alias("ss"))
+    zw = zs.groupBy(*keys).agg(F.sum("zn").alias("N"), F.count("*").alias("k"), F.sum("ss").alias("within"),
+                               (F.sum(F.col("zn") * F.col("zbar")) / F.sum("zn")).alias("grand"),
+                               F.collect_list(F.struct("zn", "zbar")).alias("parts"))
+    between = F.aggregate("parts", F.lit(0.0), lambda acc, s: acc + s["zn"] * F.pow(s["zbar"] - F.col("grand"), 2))
+    d1, d2 = (F.col("k") - 1).cast("double"), (F.col("N") - F.col("k")).cast("double")
+    fstat = F.when((d1 > 0) & (d2 > 0) & (F.col("within") > 0), (between / d1) / (F.col("within") / d2))
+    rows.append(zw.select(*keys, F.lit("levene").alias("test"), fstat.alias("statistic"),
+                          F.lit(pv.F_UPPER).alias("kind"), d1.alias("a"), d2.alias("b")))
+    # Mann-Whitney U of the weekday sample on raw counts
+    mw = mann_whitney(long.where(F.col("variant") == "raw"), by, "day", "value", "weekday", "weekend",
+                      with_p=False)
+    rows.append(mw.select(*by, F.lit("raw").alias("variant"), F.lit("mannwhitney").alias("test"), "statistic",
+                          F.lit(pv.NORMAL_TWO_SIDED).alias("kind"), F.col("_z").alias("a"),
+                          F.lit(None).cast("double").alias("b")))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    stat_for_p = F.when(F.col("kind") == pv.NORMAL_TWO_SIDED, F.col("a")).otherwise(F.col("statistic"))
+    p = F.when(F.col("kind") == pv.CHI2_UPPER, F.exp(-F.col("statistic") / 2)).otherwise(
+        pv.p_value(F.col("kind"), stat_for_p, F.col("a"), F.col("b")))
+    return out.select(*keys, "test", F.col("statistic").cast("double"), p.alias("p_value"))
 
 
 def weekend_effect_of(daily: DataFrame, forum: str = WEEKEND_FORUM) -> DataFrame:
