@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldkit.ml.labels import decode
+from fieldkit.session import materialize
+
+TREES_PER_STAGE = 25
 
 
 def fit_random_forest(train: DataFrame, features: Sequence[str], code: str, trees: int = 100,
@@ -25,14 +28,19 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], code: str, tree
 def tree_votes(model: RandomForestClassificationModel, df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add ``_votes``: the array of every tree's predicted class code."""
     out = VectorAssembler(inputCols=list(features), outputCol="_features").transform(df)
-    names = []
-    for i, tree in enumerate(model.trees):
-        name = f"_tree{i}"
-        tree = tree.copy().setFeaturesCol("_features").setPredictionCol(name)
-        tree = tree.setRawPredictionCol("").setProbabilityCol("")
-        out = tree.transform(out)
-        names.append(name)
-    return out.withColumn("_votes", F.array(*[F.col(n) for n in names])).drop(*names, "_features")
+    out = out.withColumn("_votes", F.array().cast("array<double>"))
+    for start in range(0, len(model.trees), TREES_PER_STAGE):
+        names = []
+        for i, tree in enumerate(model.trees[start:start + TREES_PER_STAGE], start):
+            name = f"_tree{i}"
+            tree = tree.copy().setFeaturesCol("_features").setPredictionCol(name)
+            tree = tree.setRawPredictionCol("").setProbabilityCol("")
+            out = tree.transform(out)
+            names.append(name)
+        out = out.withColumn("_votes", F.concat("_votes", F.array(*[F.col(n) for n in names]))).drop(*names)
+        # a checkpoint every few trees keeps the query plan shallow
+        out = materialize(out)
+    return out.drop("_features")
 
 
 def vote(votes: Column, n_classes: int) -> Column:
