@@ -207,6 +207,15 @@ def colour_models(spark, in_csv, out_dir):
     spark.createDataFrame(rows).coalesce(1).write.mode("overwrite").csv(out_dir, header=True)
 
 
+def _walk_tables(spark, in_dir) -> dict:
+    docs = spark.read.text(_out(in_dir, "gpx"), wholetext=True).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"(\d+)[^/]*$", 1).cast("bigint").alias("track_id"),
+        F.col("value").alias("gpx"), F.col("_metadata.file_path").alias("file_name"))
+    return {"gpx_tracks": docs,
+            "accel_readings": read_json_inferred(spark, _out(in_dir, "accel"), ["timestamp"]),
+            "phone_readings": spark.read.csv(_out(in_dir, "phone"), header=True, inferSchema=True)}
+
+
 def sensor_fusion(spark, in_dir, out_dir):
     """Best phone clock offset per walk, with aligned compass CSV and track GPX.
 
@@ -214,12 +223,7 @@ def sensor_fusion(spark, in_dir, out_dir):
     ``accel/`` (JSON lines: track_id, timestamp, x, y, z) and ``phone/`` (CSV with header:
     track_id, time, gFx, Bx, By, ...). Writes the best offsets, and per walk the aligned
     (bucket, Bx, By) as CSV and the aligned positions as GPX."""
-    docs = spark.read.text(_out(in_dir, "gpx"), wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"(\d+)[^/]*$", 1).cast("bigint").alias("track_id"),
-        F.col("value").alias("gpx"), F.col("_metadata.file_path").alias("file_name"))
-    tables = {"gpx_tracks": docs,
-              "accel_readings": read_json_inferred(spark, _out(in_dir, "accel"), ["timestamp"]),
-              "phone_readings": spark.read.csv(_out(in_dir, "phone"), header=True, inferSchema=True)}
+    tables = _walk_tables(spark, in_dir)
     best = materialize(tracks.sensor_fusion(spark, tables))
     best.write.mode("overwrite").csv(_out(out_dir, "offsets"), header=True)
     joined = tracks.offset_scores(spark, tables).join(
@@ -233,6 +237,15 @@ def sensor_fusion(spark, in_dir, out_dir):
     write_gpx(pts, _out(out_dir, "gpx"))
 
 
+def track_cleanup(spark, in_dir, out_dir):
+    """Walk lengths before and after Kalman smoothing, and the smoothed walks as GPX.
+
+    ``in_dir`` is laid out as for ``sensor-fusion``."""
+    summary, points = tracks.track_cleanup_parts(spark, _walk_tables(spark, in_dir))
+    summary.write.mode("overwrite").csv(_out(out_dir, "lengths"), header=True)
+    write_gpx(points, _out(out_dir, "gpx"))
+
+
 def ingest_comments(spark, in_dir, out_table, quarantine):
     """Comment JSON-lines files into Parquet, bad lines quarantined."""
     from fieldkit.sources.comments import ingest_comments_json
@@ -267,6 +280,7 @@ JOBS = {
     "city-classifier": (city_classifier, ["observations", "stations", "output"]),
     "colour-models": (colour_models, ["input", "output"]),
     "sensor-fusion": (sensor_fusion, ["input", "output"]),
+    "track-cleanup": (track_cleanup, ["input", "output"]),
     "ingest-comments": (ingest_comments, ["input", "table", "quarantine"]),
     "ingest-observations": (ingest_observations, ["input", "table", "quarantine"]),
 }

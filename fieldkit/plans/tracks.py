@@ -131,6 +131,15 @@ def time_bucket_join(spark: SparkSession, folder: str) -> DataFrame:
     return time_bucket_join_of(spark, folder, 0.0)
 
 
+EXACT = "decimal(38,15)"
+
+
+def exact_mean(col: str) -> F.Column:
+    """Mean whose value does not depend on the order rows are added in (decimal sums), so
+    equal sets of rows give equal means, bit for bit."""
+    return (F.sum(F.col(col).cast(EXACT)) / F.count(col)).cast("double")
+
+
 def offset_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score sum(gFx x) and bucket count of every (track, candidate offset) in one plan:
     phone rows are expanded over the candidates and aggregated per bucket map-side before
@@ -138,8 +147,9 @@ def offset_scores(spark: SparkSession, folder: str) -> DataFrame:
     phone = phone_micros(spark, folder).withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(OFFSET_COUNT - 1))))
     us = F.col("_base") + F.round((F.col("time") + candidate_offset(F.col("_j"))) * MICROS_PER_SECOND).cast("long")
     pb = (phone.withColumn("bucket", bucket_of(us)).groupBy("track_id", "_j", "bucket")
-               .agg(F.avg("gFx").alias("gFx"), F.avg("Bx").alias("Bx"), F.avg("By").alias("By")))
-    ab = accel_buckets(load(spark, folder, "accel_readings")).select("track_id", "bucket", "x")
+               .agg(exact_mean("gFx").alias("gFx"), F.avg("Bx").alias("Bx"), F.avg("By").alias("By")))
+    accel = load(spark, folder, "accel_readings").withColumn("bucket", bucket_of(ts_micros("timestamp")))
+    ab = accel.groupBy("track_id", "bucket").agg(exact_mean("x").alias("x"))
     gb = gps_buckets(gpx_points(spark, folder)).select("track_id", "bucket", "lat", "lon")
     fixed = ab.join(gb, ["track_id", "bucket"])
     return pb.join(fixed, ["track_id", "bucket"])
@@ -147,11 +157,13 @@ def offset_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_fusion_of(spark: SparkSession, folder: str) -> DataFrame:
     joined = offset_scores(spark, folder)
-    scores = joined.groupBy("track_id", "_j").agg(F.sum(F.col("gFx") * F.col("x")).alias("score"),
+    # exact sums make candidates that join the same buckets tie exactly, whatever the
+    # partitioning, so the smaller-offset rule decides between them
+    scores = joined.groupBy("track_id", "_j").agg(F.sum((F.col("gFx") * F.col("x")).cast(EXACT)).alias("score"),
                                                   F.count("*").alias("n_buckets"))
     best = scores.groupBy("track_id").agg(F.max(F.struct("score", (-F.col("_j")).alias("_nj"), "n_buckets")).alias("_b"))
     return best.select("track_id", candidate_offset(-F.col("_b._nj")).alias("best_offset"),
-                       F.col("_b.score").alias("score"), F.col("_b.n_buckets").alias("n_buckets"))
+                       F.col("_b.score").cast("double").alias("score"), F.col("_b.n_buckets").alias("n_buckets"))
 
 
 def sensor_fusion(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,13 +201,21 @@ def attach_compass(spark: SparkSession, folder: str) -> DataFrame:
 def track_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """Length of each walk before and after Kalman smoothing of its points joined with
     compass readings (points lacking a compass reading are left out of the smoothing)."""
+    return track_cleanup_parts(spark, folder)[0]
+
+
+def track_cleanup_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """(per-walk lengths, smoothed points ``track_id, segment, seq, lat, lon, time``)."""
     pts = materialize(attach_compass_of(spark, folder))
     raw = track_length_of(pts.select("track_id", "seq", "lat", "lon"))
     usable = pts.where(" AND ".join(f"{c} IS NOT NULL" for c in GPS_STATE))
     series = series_positions(usable.select("track_id", "seq", *GPS_STATE), ["track_id"], F.col("seq").cast("long"))
-    sm = kalman_smooth(series, ["track_id"], GPS_STATE, GPS_MODEL)
+    sm = materialize(kalman_smooth(series, ["track_id"], GPS_STATE, GPS_MODEL))
     smoothed = track_length_of(sm.select("track_id", "seq", "lat", "lon")).select(
         "track_id", F.col("n_points").alias("n_smoothed"), F.col("length_m").alias("smoothed_length_m"))
-    return (raw.join(smoothed, "track_id", "left")
-               .select("track_id", "n_points", F.col("length_m").alias("raw_length_m"), "n_smoothed",
-                       "smoothed_length_m"))
+    summary = (raw.join(smoothed, "track_id", "left")
+                  .select("track_id", "n_points", F.col("length_m").alias("raw_length_m"), "n_smoothed",
+                          "smoothed_length_m"))
+    points = sm.join(pts.select("track_id", "seq", "time"), ["track_id", "seq"]).select(
+        "track_id", F.lit(0).alias("segment"), "seq", "lat", "lon", "time")
+    return summary, points

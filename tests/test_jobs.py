@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from fieldkit import jobs
-from fieldkit.plans import accesslog, forum, pagecounts, search, weather
+from fieldkit.plans import accesslog, forum, pagecounts, search, tracks, weather
 from fieldkit.sources.comments import COMMENT_COLUMNS
 from fieldkit.sources.tables import load
 from fieldkit.sources.weather import OBSERVATION_COLUMNS
@@ -55,3 +55,28 @@ def test_text_and_csv_jobs(spark, sf0001):
     out = spark.read.schema("bin long, sum_x long, avg_y double, n long").csv(os.path.join(work, "buckets"))
     assert len(os.listdir(os.path.join(work, "buckets"))) <= 2 + 2 * 2  # data files, checksums, marker
     assert _same(out, search.bucket_summary(spark, sf0001))
+
+
+def test_walk_jobs(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="fieldkit-walks-")
+    gpx = load(spark, sf0001, "gpx_tracks")
+    for r in gpx.collect():
+        with open(os.path.join(work, f"walk-{r.track_id}.gpx"), "w") as fh:
+            fh.write(r.gpx)
+    src = os.path.join(work, "in")
+    os.makedirs(os.path.join(src, "gpx"))
+    for name in os.listdir(work):
+        if name.endswith(".gpx"):
+            with open(os.path.join(work, name)) as fh, open(os.path.join(src, "gpx", name), "w") as out:
+                out.write(fh.read())
+    iso = F.date_format(F.col("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    load(spark, sf0001, "accel_readings").withColumn("timestamp", iso).write.json(os.path.join(src, "accel"))
+    load(spark, sf0001, "phone_readings").write.csv(os.path.join(src, "phone"), header=True)
+    jobs.sensor_fusion(spark, src, os.path.join(work, "fusion"))
+    offsets = spark.read.csv(os.path.join(work, "fusion", "offsets"), header=True, inferSchema=True)
+    want = tracks.sensor_fusion(spark, sf0001)
+    assert sorted((r.track_id, round(r.best_offset, 9)) for r in offsets.collect()) == \
+        sorted((r.track_id, round(r.best_offset, 9)) for r in want.collect())
+    jobs.track_cleanup(spark, src, os.path.join(work, "cleanup"))
+    back = spark.read.text(os.path.join(work, "cleanup", "gpx"), wholetext=True)
+    assert back.count() == gpx.count()
