@@ -139,9 +139,10 @@ def levene_test(df: DataFrame, by: Sequence[str], sample: str, value: str,
 
 
 def mann_whitney(df: DataFrame, by: Sequence[str], sample: str, value: str,
-                 first, second, with_p: bool = True) -> DataFrame:
+                 first, second, with_p: bool = True, min_size: int = 1) -> DataFrame:
     """Two-sided Mann-Whitney test; the statistic is U of sample ``first``. Without
-    ``with_p`` the normal deviate ``_z`` is returned instead of the p-value.
+    ``with_p`` the normal deviate ``_z`` is returned instead of the p-value. Samples
+    smaller than ``min_size`` make the test undefined (NULL).
 
     Ranks come from counts per distinct value: a window over each group's distinct values
     (not its rows) accumulates counts into mid-ranks."""
@@ -166,7 +167,7 @@ def mann_whitney(df: DataFrame, by: Sequence[str], sample: str, value: str,
     sigma = F.sqrt(n1 * n2 / 12.0 * ((big_n + 1) - F.col("_ties") / (big_n * (big_n - 1))))
     z = (F.abs(u1 - n1 * n2 / 2) - 0.5) / sigma
     z = F.when(z < 0, F.lit(0.0)).otherwise(z)
-    ok = (n1 > 0) & (n2 > 0)
+    ok = (n1 >= max(1, min_size)) & (n2 >= max(1, min_size))
     out = agg.select(*by_, _null_unless(ok, u1).alias("statistic"),
                      _null_unless(ok & (sigma > 0), z).alias("_z"))
     if with_p:

@@ -170,6 +170,10 @@ def weekend_tests(daily: DataFrame, by: list[str]) -> DataFrame:
     ``daily`` has ``*by, date, comment_count``. Dates outside ISO years 2012-2013 are
     dropped. Returns ``*by, variant, test, statistic, p_value``.
 
+    A test is NULL when undefined: fewer than 8 values for a normality test, fewer than 2
+    in either sample of a two-sample test, zero pooled variance (t) or zero spread of the
+    absolute deviations (Brown-Forsythe).
+
     The three variants (raw counts, their logs, weekly means) are stacked into one long
     table and checkpointed. One aggregate gives every sample's moments and median (a sample
     holds at most one value per calendar day, which bounds the median's buffer), one more
@@ -213,16 +217,18 @@ def weekend_tests(daily: DataFrame, by: list[str]) -> DataFrame:
     zs = z.groupBy(*keys, "day").agg(F.count("z").alias("zn"), F.avg("z").alias("zbar"),
                                      (F.var_pop("z") * F.count("z")).alias("ss"))
     zw = zs.groupBy(*keys).agg(F.sum("zn").alias("N"), F.count("*").alias("k"), F.sum("ss").alias("within"),
+                               F.min("zn").alias("min_n"),
                                (F.sum(F.col("zn") * F.col("zbar")) / F.sum("zn")).alias("grand"),
                                F.collect_list(F.struct("zn", "zbar")).alias("parts"))
     between = F.aggregate("parts", F.lit(0.0), lambda acc, s: acc + s["zn"] * F.pow(s["zbar"] - F.col("grand"), 2))
     d1, d2 = (F.col("k") - 1).cast("double"), (F.col("N") - F.col("k")).cast("double")
-    fstat = F.when((d1 > 0) & (d2 > 0) & (F.col("within") > 0), (between / d1) / (F.col("within") / d2))
+    fstat = F.when((F.col("k") == 2) & (F.col("min_n") >= 2) & (F.col("within") > 0),
+                   (between / d1) / (F.col("within") / d2))
     rows.append(zw.select(*keys, F.lit("levene").alias("test"), fstat.alias("statistic"),
                           F.lit(pv.F_UPPER).alias("kind"), d1.alias("a"), d2.alias("b")))
     # Mann-Whitney U of the weekday sample on raw counts
     mw = mann_whitney(long.where(F.col("variant") == "raw"), by, "day", "value", "weekday", "weekend",
-                      with_p=False)
+                      with_p=False, min_size=2)
     rows.append(mw.select(*by, F.lit("raw").alias("variant"), F.lit("mannwhitney").alias("test"), "statistic",
                           F.lit(pv.NORMAL_TWO_SIDED).alias("kind"), F.col("_z").alias("a"),
                           F.lit(None).cast("double").alias("b")))

@@ -187,7 +187,9 @@ def attach_compass_of(spark: SparkSession, folder: str, points: DataFrame | None
     sec = F.floor((F.col("_base") + F.round(F.col("time") * MICROS_PER_SECOND).cast("long")) / MICROS_PER_SECOND)
     per_sec = phone.withColumn("_sec", sec).groupBy("track_id", "_sec").agg(
         F.avg("Bx").alias("Bx"), F.avg("By").alias("By"), F.count("*").alias("n_readings"))
-    p = pts.withColumn("_sec", F.when(F.col("time").isNotNull(), F.floor(ts_micros("time") / MICROS_PER_SECOND)))
+    # a point matches only when its own time is a whole second
+    whole = F.pmod(ts_micros("time"), F.lit(MICROS_PER_SECOND)) == 0
+    p = pts.withColumn("_sec", F.when(F.col("time").isNotNull() & whole, F.floor(ts_micros("time") / MICROS_PER_SECOND)))
     j = p.join(per_sec, ["track_id", "_sec"], "left")
     return j.select("track_id", "seq", "time", "lat", "lon", "Bx", "By",
                     F.coalesce("n_readings", F.lit(0).cast("bigint")).alias("n_readings"))
