@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldkit.functions.pvalues import chi2_upper_p
+from fieldkit.functions import pvalues as pv
 from fieldkit.operators.stats import mann_whitney
 from fieldkit.sources.tables import load
 
@@ -72,7 +72,7 @@ def chi_square_2x2(table: DataFrame) -> DataFrame:
         F.min(F.least(F.col("_row"), F.col("_col"))).alias("_minmargin"))
     stat = F.when(F.col("_minmargin") > 0, F.col("_stat"))
     return out.select("segment", F.lit("chi2").alias("test"), "n", stat.alias("statistic"),
-                      chi2_upper_p(stat, F.lit(1.0)).alias("p_value"))
+                      F.lit(pv.CHI2_UPPER).alias("_kind"), F.lit(1.0).alias("_a"))
 
 
 def ab_test_of(users: DataFrame) -> DataFrame:
@@ -81,10 +81,15 @@ def ab_test_of(users: DataFrame) -> DataFrame:
     tagged = with_cohorts(users)
     chi = chi_square_2x2(crosstab_of(users))
     sizes = tagged.groupBy("segment").agg(F.count("*").alias("n"))
-    mw = mann_whitney(tagged, ["segment"], "cohort", "search_count", "treatment", "control")
+    mw = mann_whitney(tagged, ["segment"], "cohort", "search_count", "treatment", "control", with_p=False)
     mw = mw.join(sizes, "segment", "inner").select(
-        "segment", F.lit("mannwhitney").alias("test"), "n", "statistic", "p_value")
-    return chi.unionByName(mw)
+        "segment", F.lit("mannwhitney").alias("test"), "n", "statistic",
+        F.lit(pv.NORMAL_TWO_SIDED).alias("_kind"), F.col("_z").alias("_a"))
+    both = chi.unionByName(mw)
+    stat = F.when(F.col("_kind") == pv.NORMAL_TWO_SIDED, F.col("_a")).otherwise(F.col("statistic"))
+    # one Python stage computes both tests' p-values
+    return both.select("segment", "test", "n", "statistic",
+                       pv.p_value(F.col("_kind"), stat, F.col("_a"), F.lit(None)).alias("p_value"))
 
 
 def ab_test(spark: SparkSession, folder: str) -> DataFrame:
