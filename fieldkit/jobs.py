@@ -23,6 +23,9 @@ SEARCH_SCHEMA = T.StructType([T.StructField("uid", T.LongType()), T.StructField(
                               T.StructField("login_count", T.LongType()), T.StructField("search_count", T.LongType())])
 DAILY_SCHEMA = "date date, subreddit string, comment_count long"
 METRICS_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Outputs are written with Spark's default mode, which refuses to replace an existing
+# folder; only the temperature cleaning job replaces its output folder, as it is meant to.
+OVERWRITE = "overwrite"
 
 
 def _out(path: str, name: str) -> str:
@@ -31,7 +34,7 @@ def _out(path: str, name: str) -> str:
 
 def _write_report(spark: SparkSession, out: str, payload: dict) -> None:
     spark.createDataFrame([(json.dumps(payload, default=str),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(out)
+        .write.text(out)
 
 
 def group_averages(spark, in_dir, out_dir):
@@ -39,31 +42,31 @@ def group_averages(spark, in_dir, out_dir):
 
     The averages are computed once; both writes read the checkpoint."""
     avg = materialize(forum.forum_averages(read_comments_json(spark, in_dir)))
-    avg.orderBy("subreddit").write.mode("overwrite").csv(_out(out_dir, "by_subreddit"))
-    avg.orderBy(F.col("avg_score").desc_nulls_last(), "subreddit").write.mode("overwrite").csv(_out(out_dir, "by_score"))
+    avg.orderBy("subreddit").write.csv(_out(out_dir, "by_subreddit"))
+    avg.orderBy(F.col("avg_score").desc_nulls_last(), "subreddit").write.csv(_out(out_dir, "by_score"))
 
 
 def best_relative(spark, in_dir, out_dir):
     """Best comment(s) per forum relative to the forum mean, as JSON lines."""
-    forum.best_relative_of(read_comments_json(spark, in_dir)).write.mode("overwrite").json(out_dir)
+    forum.best_relative_of(read_comments_json(spark, in_dir)).write.json(out_dir)
 
 
 def corpus_vocabulary(spark, in_dir, out_dir):
     """Word counts of text files (empty lines skipped), CSV with header by count then word."""
     lines = read_lines(spark, in_dir).where(F.col("value") != "")
     counts = forum.word_counts(lines, "value")
-    counts.orderBy(F.col("count").desc(), "word").write.mode("overwrite").csv(out_dir, header=True)
+    counts.orderBy(F.col("count").desc(), "word").write.csv(out_dir, header=True)
 
 
 def daily_comment_counts(spark, in_dir, out_dir):
     """Distinct comments per UTC day and forum, as JSON lines."""
-    forum.daily_counts_of(read_comments_json(spark, in_dir)).write.mode("overwrite").json(out_dir)
+    forum.daily_counts_of(read_comments_json(spark, in_dir)).write.json(out_dir)
 
 
 def weekend_effect(spark, in_dir, out_dir):
     """Twelve weekday/weekend tests from daily-count JSON lines."""
     daily = spark.read.schema(DAILY_SCHEMA).json(in_dir)
-    forum.weekend_effect_of(daily).coalesce(1).write.mode("overwrite").json(out_dir)
+    forum.weekend_effect_of(daily).coalesce(1).write.json(out_dir)
 
 
 def rating_trend(spark, in_file, out_dir):
@@ -72,28 +75,28 @@ def rating_trend(spark, in_file, out_dir):
     created = F.coalesce(F.try_to_timestamp(F.col("created_at")), F.to_timestamp(F.col("created_at")))
     rated = posts.select("id", rating("text").alias("rating"), F.unix_seconds(created).alias("x"))
     rated = materialize(rated.where(F.col("rating").isNotNull() & (F.col("rating") < 26) & F.col("x").isNotNull()))
-    forum.trend_of(rated).coalesce(1).write.mode("overwrite").json(_out(out_dir, "trend"))
+    forum.trend_of(rated).coalesce(1).write.json(_out(out_dir, "trend"))
     res = materialize(forum.residuals_of(rated))
-    res.write.mode("overwrite").json(_out(out_dir, "residuals"))
-    auto_bin_histogram(res, [], "residual").orderBy("bin").write.mode("overwrite").csv(
+    res.write.json(_out(out_dir, "residuals"))
+    auto_bin_histogram(res, [], "residual").orderBy("bin").write.csv(
         _out(out_dir, "residual_histogram"), header=True)
 
 
 def bucket_summary(spark, in_dir, out_dir):
     """Id-modulo-10 summary of user JSON lines, CSV in at most two files ordered by bin."""
     df = spark.read.schema(SEARCH_SCHEMA).json(in_dir)
-    search.bucket_summary_of(df).orderBy("bin").coalesce(2).write.mode("overwrite").csv(out_dir)
+    search.bucket_summary_of(df).orderBy("bin").coalesce(2).write.csv(out_dir)
 
 
 def ab_test(spark, in_file, out_dir):
     """Chi-square and Mann-Whitney tests of a search A/B test from a JSON-lines file."""
     users = spark.read.schema(SEARCH_SCHEMA).json(in_file)
-    search.ab_test_of(users).coalesce(1).write.mode("overwrite").json(out_dir)
+    search.ab_test_of(users).coalesce(1).write.json(out_dir)
 
 
 def weather_etl(spark, in_dir, out_dir):
     """Clean Canadian TMAX rows of observation CSV files into gzip JSON lines."""
-    weather.clean_tmax(read_observations_csv(spark, in_dir)).write.mode("overwrite") \
+    weather.clean_tmax(read_observations_csv(spark, in_dir)).write.mode(OVERWRITE) \
         .json(out_dir, compression="gzip")
 
 
@@ -104,15 +107,15 @@ def _pagecounts(spark, in_dir) -> DataFrame:
 def popular_pages(spark, in_dir, out_dir):
     """Most requested English page(s) per hour of page-count files, CSV ordered by hour."""
     pagecounts.popular_pages_of(_pagecounts(spark, in_dir)).orderBy("hour", "page", "requests") \
-        .write.mode("overwrite").csv(out_dir)
+        .write.csv(out_dir)
 
 
 def pageview_comparison(spark, in_dir, out_dir, h1=pagecounts.FIRST_HOUR, h2=pagecounts.SECOND_HOUR):
     """Views of titles in two hours side by side, and the first hour's rank-size table."""
     parsed = materialize(_pagecounts(spark, in_dir))
-    pagecounts.pageview_comparison_of(parsed, h1, h2).write.mode("overwrite").csv(_out(out_dir, "comparison"), header=True)
+    pagecounts.pageview_comparison_of(parsed, h1, h2).write.csv(_out(out_dir, "comparison"), header=True)
     pagecounts.rank_size_of(parsed.where(F.col("hour") == h1)).orderBy("rank") \
-        .write.mode("overwrite").csv(_out(out_dir, "rank_size"), header=True)
+        .write.csv(_out(out_dir, "rank_size"), header=True)
 
 
 def log_correlation(spark, in_dir, out_dir):
@@ -133,29 +136,29 @@ def _metrics(spark, in_dir) -> dict:
 def dataset_profiles(spark, in_dir, out_dir):
     """Per-machine profiles and histograms of metrics CSV files."""
     tables = _metrics(spark, in_dir)
-    metrics.dataset_profiles(spark, tables).write.mode("overwrite").csv(_out(out_dir, "profiles"), header=True)
+    metrics.dataset_profiles(spark, tables).write.csv(_out(out_dir, "profiles"), header=True)
     metrics.metrics_histograms(spark, tables).orderBy("machine", "column", "bin") \
-        .write.mode("overwrite").csv(_out(out_dir, "histograms"), header=True)
+        .write.csv(_out(out_dir, "histograms"), header=True)
 
 
 def next_step_forecast(spark, in_dir, out_dir):
     """Next-temperature regression, residual histogram and learned Kalman smoothing."""
     tables = _metrics(spark, in_dir)
-    metrics.next_step_forecast(spark, tables).write.mode("overwrite").csv(_out(out_dir, "coefficients"), header=True)
-    metrics.forecast_residual_histogram(spark, tables).orderBy("bin").write.mode("overwrite").csv(
+    metrics.next_step_forecast(spark, tables).write.csv(_out(out_dir, "coefficients"), header=True)
+    metrics.forecast_residual_histogram(spark, tables).orderBy("bin").write.csv(
         _out(out_dir, "residual_histogram"), header=True)
-    metrics.kalman_learned(spark, tables).write.mode("overwrite").csv(_out(out_dir, "smoothed"), header=True)
+    metrics.kalman_learned(spark, tables).write.csv(_out(out_dir, "smoothed"), header=True)
 
 
 def sensor_smoothing(spark, in_dir, out_dir):
     """Raw, LOWESS and Kalman temperature side by side, as CSV."""
     metrics.sensor_smoothing(spark, _metrics(spark, in_dir)).orderBy("machine", "timestamp") \
-        .write.mode("overwrite").csv(out_dir, header=True)
+        .write.csv(out_dir, header=True)
 
 
 def variant_ranking(spark, in_dir, out_dir):
     """Machines ranked by mean temperature with pairwise t tests, as CSV."""
-    metrics.variant_ranking(spark, _metrics(spark, in_dir)).write.mode("overwrite").csv(out_dir, header=True)
+    metrics.variant_ranking(spark, _metrics(spark, in_dir)).write.csv(out_dir, header=True)
 
 
 def city_climate(spark, stations_json, cities_csv, out_dir):
@@ -165,7 +168,7 @@ def city_climate(spark, stations_json, cities_csv, out_dir):
     cities as CSV with header."""
     st = spark.read.json(stations_json)
     cities = spark.read.csv(cities_csv, header=True, inferSchema=True)
-    weather.city_climate_of(cities, st).coalesce(1).write.mode("overwrite").csv(out_dir, header=True)
+    weather.city_climate_of(cities, st).coalesce(1).write.csv(out_dir, header=True)
 
 
 def _weather_tables(spark, obs_dir, stations_json) -> dict:
@@ -175,16 +178,16 @@ def _weather_tables(spark, obs_dir, stations_json) -> dict:
 def precipitation_report(spark, obs_dir, stations_json, out_dir):
     """Monthly precipitation report with wide tables, driest station, pooled averages and quarters."""
     t = _weather_tables(spark, obs_dir, stations_json)
-    weather.precipitation_report(spark, t).write.mode("overwrite").csv(_out(out_dir, "monthly"), header=True)
+    weather.precipitation_report(spark, t).write.csv(_out(out_dir, "monthly"), header=True)
     wide = weather.precipitation_pivot(spark, t)
-    wide.write.mode("overwrite").csv(_out(out_dir, "monthly_totals_wide"), header=True)
+    wide.write.csv(_out(out_dir, "monthly_totals_wide"), header=True)
     readings = weather.year_readings(spark, t).withColumn("mm", F.substring("date", 5, 2))
     counts = readings.groupBy("station").agg(*[F.count(F.when(F.col("mm") == f"{m:02d}", 1)).alias(f"m{m:02d}")
                                                for m in range(1, 13)])
-    counts.write.mode("overwrite").csv(_out(out_dir, "monthly_counts_wide"), header=True)
-    weather.driest_station(spark, t).write.mode("overwrite").csv(_out(out_dir, "driest"), header=True)
-    weather.precipitation_margins(spark, t).write.mode("overwrite").csv(_out(out_dir, "pooled_averages"), header=True)
-    weather.quarterly_precipitation(spark, t).write.mode("overwrite").csv(_out(out_dir, "quarterly"), header=True)
+    counts.write.csv(_out(out_dir, "monthly_counts_wide"), header=True)
+    weather.driest_station(spark, t).write.csv(_out(out_dir, "driest"), header=True)
+    weather.precipitation_margins(spark, t).write.csv(_out(out_dir, "pooled_averages"), header=True)
+    weather.quarterly_precipitation(spark, t).write.csv(_out(out_dir, "quarterly"), header=True)
 
 
 def city_classifier(spark, obs_dir, stations_json, out_dir):
@@ -194,7 +197,7 @@ def city_classifier(spark, obs_dir, stations_json, out_dir):
     acc = held.agg(F.count("*").alias("n_holdout"),
                    F.avg((F.col("predicted_city") == F.col("city_label")).cast("double")).alias("accuracy")).first()
     _write_report(spark, _out(out_dir, "accuracy"), acc.asDict())
-    unlabelled.select("station", "year", "predicted_city").write.mode("overwrite").csv(
+    unlabelled.select("station", "year", "predicted_city").write.csv(
         _out(out_dir, "predictions"), header=True)
 
 
@@ -204,7 +207,7 @@ def colour_models(spark, in_csv, out_dir):
     rows = colour.colour_models(spark, tables).collect()
     for r in rows:
         print(f"{r['model']}: accuracy {r['accuracy']:.3f} on {r['n_test']} test rows")
-    spark.createDataFrame(rows).coalesce(1).write.mode("overwrite").csv(out_dir, header=True)
+    spark.createDataFrame(rows).coalesce(1).write.csv(out_dir, header=True)
 
 
 def _walk_tables(spark, in_dir) -> dict:
@@ -225,12 +228,12 @@ def sensor_fusion(spark, in_dir, out_dir):
     (bucket, Bx, By) as CSV and the aligned positions as GPX."""
     tables = _walk_tables(spark, in_dir)
     best = materialize(tracks.sensor_fusion(spark, tables))
-    best.write.mode("overwrite").csv(_out(out_dir, "offsets"), header=True)
+    best.write.csv(_out(out_dir, "offsets"), header=True)
     joined = tracks.offset_scores(spark, tables).join(
         best.select("track_id", F.round((F.col("best_offset") + 5) * 99 / 10).cast("int").alias("_j")), ["track_id", "_j"])
     aligned = materialize(joined)
     aligned.select("track_id", "bucket", "Bx", "By").orderBy("track_id", "bucket") \
-        .write.mode("overwrite").partitionBy("track_id").csv(_out(out_dir, "compass"), header=True)
+        .write.partitionBy("track_id").csv(_out(out_dir, "compass"), header=True)
     pts = aligned.select("track_id", F.lit(0).alias("segment"),
                          (F.row_number().over(Window.partitionBy("track_id").orderBy("bucket")) - 1).alias("seq"),
                          "lat", "lon", F.col("bucket").alias("time"))
@@ -242,7 +245,7 @@ def track_cleanup(spark, in_dir, out_dir):
 
     ``in_dir`` is laid out as for ``sensor-fusion``."""
     summary, points = tracks.track_cleanup_parts(spark, _walk_tables(spark, in_dir))
-    summary.write.mode("overwrite").csv(_out(out_dir, "lengths"), header=True)
+    summary.write.csv(_out(out_dir, "lengths"), header=True)
     write_gpx(points, _out(out_dir, "gpx"))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldkit.sources.files import committed_versions, version_path
+from fieldkit.sources.files import committed_versions, version_numbers, version_path
 
 
 def latest(rows: DataFrame, key: str = "id", version_col: str = "retrieved_on") -> DataFrame:
@@ -37,7 +37,8 @@ def upsert_latest(spark: SparkSession, table_dir: str, batch: DataFrame, key: st
     current = read_current(spark, table_dir)
     rows = batch if current is None else current.unionByName(batch.select(*current.columns))
     merged = latest(rows, key, version_col)
-    versions = committed_versions(spark, table_dir)
-    nxt = (versions[-1] + 1) if versions else 0
-    merged.repartition(buckets, key).write.mode("overwrite").parquet(version_path(table_dir, nxt))
+    # a folder left uncommitted by an interrupted merge is skipped, not replaced
+    existing = version_numbers(spark, table_dir)
+    nxt = (existing[-1] + 1) if existing else 0
+    merged.repartition(buckets, key).write.parquet(version_path(table_dir, nxt))
     return nxt

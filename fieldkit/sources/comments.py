@@ -86,8 +86,8 @@ def ingest_comments_json(spark: SparkSession, in_dir: str, out_table: str,
 
     lines = materialize(read_lines(spark, in_dir))
     good, bad = parse_json_objects(lines, COMMENT_SCHEMA)
-    good.write.mode("overwrite").parquet(out_table)
-    bad.write.mode("overwrite").parquet(quarantine_dir)
+    good.write.parquet(out_table)
+    bad.write.parquet(quarantine_dir)
     written = spark.read.parquet(out_table).count()
     quarantined = spark.read.parquet(quarantine_dir).count()
     return IngestReport(read=lines.count(), written=written, quarantined=quarantined)

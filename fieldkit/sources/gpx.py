@@ -61,4 +61,4 @@ def gpx_documents(points: DataFrame, key: str = "track_id", decimals: int = 10)
 
 def write_gpx(points: DataFrame, out_dir: str, key: str = "track_id") -> None:
     """Write one GPX file per track into ``out_dir/<key>=<id>/``."""
-    gpx_documents(points, key).write.partitionBy(key).mode("overwrite").text(out_dir)
+    gpx_documents(points, key).write.partitionBy(key).text(out_dir)

@@ -42,7 +42,7 @@ def ingest_observations(spark: SparkSession, in_dir: str, out_table: str, quaran
     rows = materialize(rows)
     good = rows.where(F.col("_corrupt").isNull()).select(*OBSERVATION_COLUMNS)
     bad = rows.where(F.col("_corrupt").isNotNull()).select("file_name", F.col("_corrupt").alias("line"))
-    good.write.mode("overwrite").parquet(out_table)
-    bad.write.mode("overwrite").parquet(quarantine_dir)
+    good.write.parquet(out_table)
+    bad.write.parquet(quarantine_dir)
     return {"read": rows.count(), "written": spark.read.parquet(out_table).count(),
             "quarantined": spark.read.parquet(quarantine_dir).count()}
