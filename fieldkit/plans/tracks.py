@@ -95,7 +95,7 @@ WITH a AS (SELECT *, epoch_us(timestamp) AS us FROM accel_readings),
 b AS (SELECT *, CASE WHEN us - (us // 4000000) * 4000000 > 2000000
                        OR (us - (us // 4000000) * 4000000 = 2000000 AND (us // 4000000) % 2 = 1)
                      THEN us // 4000000 + 1 ELSE us // 4000000 END * 4000000 AS bus FROM a)
-SELECT track_id, make_timestamp(bus) AS bucket, AVG(x) AS x, AVG(y) AS y, AVG(z) AS z, COUNT(*)::BIGINT AS n
+SELECT track_id, to_timestamp(bus // 1000000) AS bucket, AVG(x) AS x, AVG(y) AS y, AVG(z) AS z, COUNT(*)::BIGINT AS n
 FROM b GROUP BY track_id, bus
 """
 
