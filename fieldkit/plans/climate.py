@@ -15,7 +15,7 @@ from fieldkit.ml.naive_bayes import fit_gaussian_nb
 from fieldkit.ml.projection import kmeans_labels, pca_columns
 from fieldkit.ml.scaling import apply_minmax, apply_standard, fit_minmax, fit_standard
 from fieldkit.ml.split import hash_split
-from fieldkit.plans.weather import FEATURES, station_year_features
+from fieldkit.plans.weather import FEATURES, STATION_YEAR_FEATURES_SQL, station_year_features
 from fieldkit.session import materialize
 from fieldkit.sources.tables import load
 
@@ -35,6 +35,28 @@ def labelled(df: DataFrame) -> DataFrame:
     return df.where(F.col("city_label").isNotNull())
 
 
+_COMPLETE_SQL = "WITH f AS (" + STATION_YEAR_FEATURES_SQL + "), c AS (SELECT * FROM f WHERE " + \
+    " AND ".join(f"{c} IS NOT NULL" for c in FEATURES) + ")"
+
+STANDARD_SCALE_SQL = _COMPLETE_SQL + """, m AS (SELECT """ + ", ".join(
+    f"AVG({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in FEATURES) + """ FROM c WHERE city_label IS NOT NULL)
+SELECT station, year, city_label, """ + ", ".join(
+    f"CASE WHEN s_{c} = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END AS {c}" for c in FEATURES) + """ FROM c, m
+"""
+
+MINMAX_SCALE_SQL = _COMPLETE_SQL + """, l AS (SELECT * FROM c WHERE city_label IS NOT NULL),
+m AS (SELECT """ + ", ".join(f"MIN({c}) AS lo_{c}, MAX({c}) AS hi_{c}" for c in FEATURES) + """ FROM l)
+SELECT station, year, city_label, """ + ", ".join(
+    f"CASE WHEN hi_{c} = lo_{c} THEN 0.0 ELSE ({c} - lo_{c}) / (hi_{c} - lo_{c}) END AS {c}" for c in FEATURES) + """
+FROM l, m
+"""
+
+LABEL_ENCODE_SQL = """
+SELECT city_label, CAST(row_number() OVER (ORDER BY city_label::BLOB) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT city_label FROM stations WHERE city_label IS NOT NULL)
+"""
+
+
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     """z-scores of every complete station-year with parameters of the labelled rows."""
     rows = complete_rows(spark, folder)

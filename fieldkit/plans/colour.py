@@ -53,6 +53,30 @@ def with_spaces(df: DataFrame) -> DataFrame:
     return df.withColumns({"lab_l": l_, "lab_a": a, "lab_b": b, "hsv_h": h, "hsv_s": s, "hsv_v": v})
 
 
+def _lab_sql() -> str:
+    lin = {c: f"CASE WHEN {c} <= 0.04045 THEN {c} / 12.92 ELSE pow(({c} + 0.055) / 1.055, 2.4) END"
+           for c in ("r", "g", "b")}
+    m = [[0.412453, 0.357580, 0.180423], [0.212671, 0.715160, 0.072169], [0.019334, 0.119193, 0.950227]]
+    white = [0.95047, 1.0, 1.08883]
+    xyz = [f"(({lin['r']}) * {m[i][0]} + ({lin['g']}) * {m[i][1]} + ({lin['b']}) * {m[i][2]}) / {white[i]}"
+           for i in range(3)]
+    f = [f"CASE WHEN ({t}) > 0.008856 THEN cbrt({t}) ELSE 7.787 * ({t}) + 16.0 / 116.0 END" for t in xyz]
+    return f"116.0 * ({f[1]}) - 16.0 AS lab_l, 500.0 * (({f[0]}) - ({f[1]})) AS lab_a, 200.0 * (({f[1]}) - ({f[2]})) AS lab_b"
+
+
+COLOUR_FEATURES_SQL = """
+WITH s AS (SELECT R, G, B, Label, R / 255.0 AS r, G / 255.0 AS g, B / 255.0 AS b FROM colour_samples),
+v AS (SELECT *, greatest(r, g, b) AS mx, least(r, g, b) AS mn FROM s)
+SELECT R, G, B, Label, r, g, b, """ + _lab_sql() + """,
+  CASE WHEN mx = mn THEN 0.0 ELSE
+    (CASE WHEN b = mx THEN 4.0 + (r - g) / (mx - mn) WHEN g = mx THEN 2.0 + (b - r) / (mx - mn)
+          ELSE (g - b) / (mx - mn) END / 6.0 + 1.0) - floor(CASE WHEN b = mx THEN 4.0 + (r - g) / (mx - mn)
+          WHEN g = mx THEN 2.0 + (b - r) / (mx - mn) ELSE (g - b) / (mx - mn) END / 6.0 + 1.0) END AS hsv_h,
+  CASE WHEN mx = 0 THEN 0.0 ELSE (mx - mn) / mx END AS hsv_s, mx AS hsv_v
+FROM v
+"""
+
+
 def swatches(spark: SparkSession, folder: str) -> DataFrame:
     """Swatches with a row id in table order (used to break distance ties)."""
     return load(spark, folder, TABLE, ["R", "G", "B", "Label"]).withColumn("row_id", F.monotonically_increasing_id())

@@ -315,6 +315,13 @@ def rating_residuals(spark: SparkSession, folder: str) -> DataFrame:
     return residuals_of(rated_posts(comments(spark, folder, "id", "subreddit", "body", "created_utc")))
 
 
+RATING_RESIDUALS_SQL = """
+WITH p AS (""" + RATED_POSTS_SQL + """), k AS (SELECT * FROM p WHERE rating < 26 AND x IS NOT NULL),
+f AS (SELECT regr_slope(rating, x) AS b, regr_intercept(rating, x) AS a FROM k)
+SELECT id, to_timestamp(x) AS created, rating, a + b * x AS fitted, rating - (a + b * x) AS residual FROM k, f
+"""
+
+
 def rating_residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram of the rating trend residuals with automatic bin width."""
     return auto_bin_histogram(rating_residuals(spark, folder), [], "residual")

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same
-from fieldkit.plans import accesslog, forum, metrics, pagecounts, search, tracks, weather
+from fieldkit.plans import accesslog, climate, colour, forum, metrics, pagecounts, search, tracks, weather
 
 CASES = [
     (forum.group_averages, forum.GROUP_AVERAGES_SQL),
@@ -40,6 +40,10 @@ CASES = [
     (metrics.metrics_pearson, metrics.METRICS_PEARSON_SQL),
     (metrics.next_value_targets, metrics.NEXT_VALUE_TARGETS_SQL),
     (tracks.accel_resample_mean, tracks.ACCEL_RESAMPLE_MEAN_SQL),
+    (forum.rating_residuals, forum.RATING_RESIDUALS_SQL),
+    (climate.standard_scale, climate.STANDARD_SCALE_SQL),
+    (climate.minmax_scale, climate.MINMAX_SCALE_SQL),
+    (climate.label_encode, climate.LABEL_ENCODE_SQL),
 ]
 
 
@@ -58,3 +62,17 @@ def test_rating_trend_matches_sql(spark, sf001):
     for c in ("slope", "intercept", "r"):
         assert abs(got[c] - want[c]) <= 1e-9 * max(1.0, abs(want[c]))
     assert 0 <= got["p_value"] <= 1
+
+
+def test_colour_features_match_sql(spark, sf001):
+    """DuckDB, like Spark, treats R and r as one name, so the SQL result's second set of
+    channel columns is renamed; values are compared by position."""
+    from compare import duck, rows_of
+    got = colour.colour_features(spark, sf001).toPandas()
+    want = duck(sf001, colour.COLOUR_FEATURES_SQL)
+    want.columns = list(got.columns)
+    g, w = rows_of(got, list(got.columns)), rows_of(want, list(want.columns))
+    assert len(g) == len(w)
+    for a, b in zip(g, w):
+        for x, y in zip(a, b):
+            assert (abs(x - y) <= 1e-9 * max(1.0, abs(y))) if isinstance(x, float) else x == y, (a, b)
