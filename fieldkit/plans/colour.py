@@ -54,7 +54,7 @@ def with_spaces(df: DataFrame) -> DataFrame:
 
 
 def _lab_sql() -> str:
-    lin = {c: f"CASE WHEN {c} <= 0.04045 THEN {c} / 12.92 ELSE pow(({c} + 0.055) / 1.055, 2.4) END"
+    lin = {c: f"CASE WHEN {c}{c} <= 0.04045 THEN {c}{c} / 12.92 ELSE pow(({c}{c} + 0.055) / 1.055, 2.4) END"
            for c in ("r", "g", "b")}
     m = [[0.412453, 0.357580, 0.180423], [0.212671, 0.715160, 0.072169], [0.019334, 0.119193, 0.950227]]
     white = [0.95047, 1.0, 1.08883]
@@ -64,16 +64,18 @@ def _lab_sql() -> str:
     return f"116.0 * ({f[1]}) - 16.0 AS lab_l, 500.0 * (({f[0]}) - ({f[1]})) AS lab_a, 200.0 * (({f[1]}) - ({f[2]})) AS lab_b"
 
 
+# DuckDB, like Spark, resolves names case-insensitively: the 0-1 channels are rr, gg, bb
+# inside the query and are returned (by position) as r, g, b.
 COLOUR_FEATURES_SQL = """
-WITH s AS (SELECT R, G, B, Label, R / 255.0 AS r, G / 255.0 AS g, B / 255.0 AS b FROM colour_samples),
-v AS (SELECT *, greatest(r, g, b) AS mx, least(r, g, b) AS mn FROM s)
-SELECT R, G, B, Label, r, g, b, """ + _lab_sql() + """,
-  CASE WHEN mx = mn THEN 0.0 ELSE
-    (CASE WHEN b = mx THEN 4.0 + (r - g) / (mx - mn) WHEN g = mx THEN 2.0 + (b - r) / (mx - mn)
-          ELSE (g - b) / (mx - mn) END / 6.0 + 1.0) - floor(CASE WHEN b = mx THEN 4.0 + (r - g) / (mx - mn)
-          WHEN g = mx THEN 2.0 + (b - r) / (mx - mn) ELSE (g - b) / (mx - mn) END / 6.0 + 1.0) END AS hsv_h,
+WITH s AS (SELECT R, G, B, Label, R / 255.0 AS rr, G / 255.0 AS gg, B / 255.0 AS bb FROM colour_samples),
+v AS (SELECT *, greatest(rr, gg, bb) AS mx, least(rr, gg, bb) AS mn FROM s),
+h AS (SELECT *, CASE WHEN bb = mx THEN 4.0 + (rr - gg) / (mx - mn) WHEN gg = mx THEN 2.0 + (bb - rr) / (mx - mn)
+                     ELSE (gg - bb) / (mx - mn) END / 6.0 AS h6 FROM v WHERE mx > mn
+      UNION ALL SELECT *, 0.0 AS h6 FROM v WHERE mx = mn)
+SELECT R, G, B, Label, rr AS r, gg AS g, bb AS b, """ + _lab_sql() + """,
+  CASE WHEN mx = mn THEN 0.0 ELSE h6 - floor(h6) END AS hsv_h,
   CASE WHEN mx = 0 THEN 0.0 ELSE (mx - mn) / mx END AS hsv_s, mx AS hsv_v
-FROM v
+FROM h
 """
 
 
