@@ -50,6 +50,12 @@ def test_exact_quantiles_match_numpy(spark):
     assert "nulls" not in got.index
     glob = exact_quantiles(df, "v", {"m": 0.5}).first()
     assert math.isclose(glob["m"], np.percentile(pdf["v"].dropna(), 50))
+    # a tiny candidate limit forces the bracket-refinement rounds
+    tight = exact_quantiles(df, "v", probs, by=["g"], accuracy=50, candidate_limit=40).toPandas().set_index("g")
+    for g, part in pdf.dropna().groupby("g"):
+        assert tight.loc[g, "n"] == len(part)
+        for name, p in probs.items():
+            assert math.isclose(tight.loc[g, name], np.percentile(part["v"], p * 100), rel_tol=1e-12, abs_tol=1e-12)
 
 
 def test_fixed_and_auto_histograms_match_numpy(spark):
