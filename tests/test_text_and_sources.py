@@ -54,7 +54,7 @@ def test_pagecount_lines(spark):
     assert got == [("20160801-13", "en", "Main_Page", 10, 100), ("20160801-13", "en", '"Quoted_title', 3, 30)]
 
 
-def test_colour_reference_values(spark):
+def test_colour_known_values(spark):
     df = spark.createDataFrame([(1.0, 0.0, 0.0), (0.5, 0.5, 0.5), (0.0, 0.0, 0.0)], "r double, g double, b double")
     lab = df.select(*rgb_to_lab(F.col("r"), F.col("g"), F.col("b"))).collect()
     assert all(math.isclose(a, b, abs_tol=1e-3) for a, b in zip(lab[0], (53.2406, 80.0923, 67.2028)))
