@@ -52,6 +52,14 @@ def vote(votes: Column, n_classes: int) -> Column:
     return F.coalesce(*[F.when(counts[c] == best, F.lit(c)) for c in range(n_classes)])
 
 
-def forest_predict(model, df: DataFrame, features: Sequence[str], labels: list[str], out: str = "predicted") -> DataFrame:
+def forest_predict(model, df: DataFrame, features: Sequence[str], labels: list[str], out: str = "predicted",
+                   hard_vote: bool = True) -> DataFrame:
+    """Predicted label: the majority of the trees' predictions (``hard_vote``), or MLlib's
+    own prediction from the trees' averaged class probabilities, computed in one pass."""
+    if not hard_vote:
+        vec = VectorAssembler(inputCols=list(features), outputCol="_features").transform(df)
+        m = model.copy().setFeaturesCol("_features").setPredictionCol("_pred")
+        m = m.setRawPredictionCol("").setProbabilityCol("")
+        return m.transform(vec).withColumn(out, decode(F.col("_pred"), labels)).drop("_pred", "_features")
     voted = tree_votes(model, df, features)
     return voted.withColumn(out, decode(vote(F.col("_votes"), len(labels)), labels)).drop("_votes")

@@ -123,7 +123,8 @@ def ensemble_predictions(rows: DataFrame, trees: int = FOREST_TREES) -> tuple[Da
     train_c = train.join(F.broadcast(codes), "city_label").withColumn("code", F.col("code").cast("double"))
     votes = []
     rf = fit_random_forest(train_c, FEATURES, "code", trees=trees, seed=SEED)
-    votes.append(forest_predict(rf, targets, FEATURES, labels).select("_rid", "predicted"))
+    # the forest votes with its own prediction (averaged tree probabilities)
+    votes.append(forest_predict(rf, targets, FEATURES, labels, hard_vote=False).select("_rid", "predicted"))
     nb = fit_gaussian_nb(train, FEATURES, "city_label")
     votes.append(targets.select("_rid", nb.predict().alias("predicted")))
     k = max(1, len(labels) // 2)
