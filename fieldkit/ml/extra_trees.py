@@ -66,6 +66,8 @@ def fit_extra_trees(train: DataFrame, features: Sequence[str], code: str, key: s
     active = materialize(rows.withColumn("node", F.lit(1).cast("long")))
     splits, leaves = [], []
     for depth in range(max_depth + 1):
+        if active.isEmpty():
+            break
         stats = active.groupBy("tree", "node").agg(
             F.array(*[F.sum(F.when(F.col("_y") == c, F.col("_w")).otherwise(0)) for c in range(n_classes)]).alias("_cw"),
             F.count("*").alias("_rows"),
@@ -74,7 +76,9 @@ def fit_extra_trees(train: DataFrame, features: Sequence[str], code: str, key: s
         n_present = F.size(F.filter("_cw", lambda w: w > 0))
         varying = F.size(F.filter(F.arrays_zip("_lo", "_hi"), lambda z: z["_hi"] > z["_lo"]))
         is_leaf = (n_present <= 1) | (F.col("_rows") < min_split) | (varying == 0) | F.lit(depth == max_depth)
-        stats = materialize(stats.withColumn("_leaf", is_leaf))
+        # node statistics come from checkpointed rows and are cheap to recompute when the
+        # leaves are gathered at the end
+        stats = stats.withColumn("_leaf", is_leaf)
         best_class = F.array_position(F.col("_cw"), F.array_max("_cw")) - 1
         leaves.append(stats.where("_leaf").select("tree", "node", best_class.cast("int").alias("code")))
         open_nodes = stats.where(~F.col("_leaf"))
@@ -93,13 +97,13 @@ def fit_extra_trees(train: DataFrame, features: Sequence[str], code: str, key: s
         best = score.groupBy("tree", "node").agg(F.min(F.struct("_imp", "j", "thr")).alias("_b")).select(
             "tree", "node", F.col("_b.j").alias("j"), F.col("_b.thr").alias("thr"))
         best = materialize(best)
-        if best.isEmpty():
-            break
         splits.append(best)
         moved = active.join(best, ["tree", "node"]).withColumn(
             "node", F.col("node") * 2 + F.when(F.col("_x")[F.col("j")] <= F.col("thr"), 0).otherwise(1))
         active = materialize(moved.drop("j", "thr"))
     split_df = materialize(_union(splits)) if splits else None
+    if leaves and split_df is not None and split_df.isEmpty():
+        split_df = None
     leaf_df = materialize(_union(leaves)) if leaves else None
     return ExtraTreesModel(split_df, leaf_df, n_classes, max_depth)
 
