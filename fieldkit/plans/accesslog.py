@@ -10,8 +10,9 @@ from fieldkit.sources.tables import load
 
 TABLE = "access_lines"
 # Whole-line grammar of an access-log line: host, '- - [time zone]', a quoted request with
-# an upper-case method and HTTP/d.d, the status and the byte count (digits only).
-LOG_PATTERN = r'^(\S+) - - \[\S+ [+-]\d+\] "[A-Z]+ \S+ HTTP/\d\.\d" \d+ (\d+)$'
+# an upper-case method and HTTP/d.d, the status and the byte count (digits only). The
+# pattern ends with \z (end of text): '$' would also accept a trailing line terminator.
+LOG_PATTERN = r'^(\S+) - - \[\S+ [+-]\d+\] "[A-Z]+ \S+ HTTP/\d\.\d" \d+ (\d+)\z'
 
 
 def parse_access_lines(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -33,9 +34,9 @@ def access_log_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ACCESS_LOG_PARSE_SQL = """
-SELECT regexp_extract(line, '^(\\S+) - - \\[\\S+ [+-]\\d+\\] "[A-Z]+ \\S+ HTTP/\\d\\.\\d" \\d+ (\\d+)$', 1) AS hostname,
-       TRY_CAST(regexp_extract(line, '^(\\S+) - - \\[\\S+ [+-]\\d+\\] "[A-Z]+ \\S+ HTTP/\\d\\.\\d" \\d+ (\\d+)$', 2) AS BIGINT) AS bytes
-FROM access_lines WHERE regexp_matches(line, '^(\\S+) - - \\[\\S+ [+-]\\d+\\] "[A-Z]+ \\S+ HTTP/\\d\\.\\d" \\d+ (\\d+)$')
+SELECT regexp_extract(line, '^(\\S+) - - \\[\\S+ [+-]\\d+\\] "[A-Z]+ \\S+ HTTP/\\d\\.\\d" \\d+ (\\d+)\\z', 1) AS hostname,
+       TRY_CAST(regexp_extract(line, '^(\\S+) - - \\[\\S+ [+-]\\d+\\] "[A-Z]+ \\S+ HTTP/\\d\\.\\d" \\d+ (\\d+)\\z', 2) AS BIGINT) AS bytes
+FROM access_lines WHERE regexp_matches(line, '^(\\S+) - - \\[\\S+ [+-]\\d+\\] "[A-Z]+ \\S+ HTTP/\\d\\.\\d" \\d+ (\\d+)\\z')
 """
 
 

@@ -35,7 +35,8 @@ def test_access_log_grammar(spark):
              'h3 - bob [01/Aug/2026:00:03:40 -0400] "GET /a HTTP/1.0" 200 10',
              'h4 - - [01/Aug/2026:00:03:40 -0400] "get /a HTTP/1.0" 200 10',
              'h5 - - [01/Aug/2026:00:03:40 -0400] "GET /a b HTTP/1.0" 200 10',
-             'h6 - - [01/Aug/2026:00:03:40 -0400] "GET /a HTTP/1.0" 200 10 ', '']
+             'h6 - - [01/Aug/2026:00:03:40 -0400] "GET /a HTTP/1.0" 200 10 ', '',
+             'h7 - - [01/Aug/2026:00:03:40 -0400] "GET /a HTTP/1.0" 200 10\r']
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [tuple(r) for r in parse_access_lines(df).collect()]
     assert got == [("h1.example", 2933), ("10.0.0.1", 0)]
