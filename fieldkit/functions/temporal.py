@@ -41,7 +41,7 @@ def utc_date_from_seconds(seconds: str | Column) -> Column:
 def integer_text(col: str | Column) -> Column:
     """BIGINT value of text holding an optionally signed whole number, else NULL."""
     c = _c(col)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def iso_year(date: str | Column) -> Column:

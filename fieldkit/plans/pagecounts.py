@@ -23,7 +23,7 @@ def _fields():
 
 def _valid(fields):
     counts_ok = (F.size(fields) == 4) & (fields[0] != "") & (fields[1] != "") \
-        & fields[2].rlike(r"^[0-9]+$") & fields[3].rlike(r"^[0-9]+$") \
+        & fields[2].rlike(r"^[0-9]+\z") & fields[3].rlike(r"^[0-9]+\z") \
         & fields[2].try_cast("bigint").isNotNull() & fields[3].try_cast("bigint").isNotNull()
     return counts_ok & F.col("file_name").rlike(HOUR_PATTERN)
 
