@@ -133,58 +133,60 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int = WORDS, threshold:
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS,
                 threshold: float = SIMILARITY) -> DataFrame:
-    """One row per id: ``doc_id``, ``class_id`` (smallest id of its class), ``kept``, ``class_size``.
+    """One row per input row: ``doc_id``, ``class_id`` (smallest id of its class), ``kept``.
 
     Texts with the same words (ASCII letters in any case) are one class from the start and
     are compared once. Of the texts that share a sketch value, the one with most such
     company leads, and the others are compared with it, so a group of any size needs as many
-    comparisons as it has members. Members that did not join their leader choose a new one,
-    until a pass links nothing new. Texts under ``words`` words, empty and null ones only
-    join equal ones. Rows with a null id are left out; repeated ids count once."""
+    comparisons as it has members. Members unlike their leader choose another one, which is
+    compared with the whole group again, until a pass links nothing new. Texts under
+    ``words`` words, empty and null ones only join equal ones. Rows with a null id are left
+    out; texts that share an id share its class."""
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
     everyone = saved(sketches(docs, words), "sketches")
     distinct = saved(everyone.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("runs").alias("runs"), F.first("sketches").alias("sketches")), "texts")
     places = distinct.select("doc_id", "runs", F.explode("sketches").alias("place"))
     shared = places.groupBy("place").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
-    places = saved(places.join(shared, "place"), "places")
-    company = places.groupBy("doc_id").agg(F.sum("company").alias("weight"))
-    places = saved(places.drop("company").join(company, "doc_id"), "places")
-    texts = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    texts = saved(texts, "candidates")
-
-    roots = places.select("doc_id", F.col("doc_id").alias("root")).distinct()
-    tried = links = None
-    lead = F.max(F.struct("weight", -F.col("doc_id"), "doc_id", "root", "runs"))
+    members = saved(places.join(shared, "place").groupBy("doc_id").agg(
+        F.first("runs").alias("runs"), F.sum("company").alias("weight"), F.collect_list("place").alias("places")), "members")
+    places = members.select("doc_id", "runs", "weight", F.explode("places").alias("place"))
+    texts = saved(texts_of(docs, members.select("doc_id")), "candidates")
+
+    left, links = places, None
     while True:
-        state = places.join(roots, "doc_id")
-        heads = state.groupBy("place").agg(lead.alias("head"))
-        if tried is not None:  # a second leader, from outside the first one's class
-            others = state.join(heads, "place").where("root <> head.root")
-            heads = others.groupBy("place").agg(lead.alias("head"))
-        pairs = state.join(heads, "place").where(
-            (F.col("root") != F.col("head.root"))
-            & (F.least("runs", "head.runs") >= threshold * F.greatest("runs", "head.runs")))
-        pairs = pairs.select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = saved(pairs, "pairs")
+        heads = left.groupBy("place").agg(F.max(F.struct("weight", "doc_id", "runs")).alias("head"))
+        led = saved(places.join(heads, "place").where("doc_id <> head.doc_id").select(
+            F.col("head.doc_id").alias("a"), F.col("head.runs").alias("runs_a"), F.col("doc_id").alias("b"),
+            "runs", "weight", "place"), "led")
+        alike = F.least("runs", "runs_a") >= threshold * F.greatest("runs", "runs_a")  # else they can't reach it
+        pairs = led.where(alike).select("a", "b").distinct()
+        if links is not None:
+            known = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            pairs = pairs.join(known, ["a", "b"], "left_anti")
         found = saved(verified(pairs, texts, words, threshold).select("a", "b"), "found")
-        new = found.isEmpty()
-        links = found if links is None else links.union(found)
-        tried = pairs if tried is None else tried.union(pairs)
-        if new:
+        if found.isEmpty():
             break
-        joined = saved(components(links), "roots")
-        roots = places.select("doc_id").distinct().join(joined, F.col("doc_id") == F.col("id"), "left").select(
-            "doc_id", F.coalesce("root", "doc_id").alias("root"))
-    first = distinct.select("digest", F.col("doc_id").alias("first"))
-    roots = roots.select(F.col("doc_id").alias("first"), "root")
-    classes = saved(everyone.select("doc_id", "digest").join(first, "digest").join(roots, "first", "left").select(
-        "doc_id", F.coalesce("root", "first").alias("class_id")).groupBy("doc_id").agg(F.min("class_id").alias("class_id")), "classes")
-    sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
-    return classes.join(sizes, "class_id").select(
-        "doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept"), "class_size")
+        links = found if links is None else links.union(found)
+        open_ = led if left is places else led.join(left.select("place", F.col("doc_id").alias("b")), ["place", "b"], "left_semi")
+        left = saved(open_.join(links, ["a", "b"], "left_anti").select(F.col("b").alias("doc_id"), "runs", "weight", "place"), "left")
+    known = everyone.select("doc_id", "digest").join(distinct.select("digest", F.col("doc_id").alias("first")), "digest")
+    if links is not None:
+        known = known.join(components(links).withColumnRenamed("id", "first"), "first", "left")
+    else:
+        known = known.withColumn("root", F.col("first"))
+    class_id = F.coalesce("root", "first")
+    return known.select("doc_id", class_id.alias("class_id"), (F.col("doc_id") == class_id).alias("kept"))
+
+
+def texts_of(docs: DataFrame, ids: DataFrame, cells: int = 1 << 20) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``.
+
+    A broadcast table of at most ``cells`` hash cells first drops most other texts where they
+    are read, so that few texts are shuffled for the exact join."""
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(cells)).cast("int")
+    used = ids.select(cell.alias("__cell")).distinct()
+    return docs.join(F.broadcast(used), cell == F.col("__cell"), "left_semi").join(ids, "doc_id", "left_semi")
 
 
 def near_dedup(spark: SparkSession, tables: str) -> DataFrame:
