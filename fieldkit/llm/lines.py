@@ -114,7 +114,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     cell = F.pmod(F.xxhash64(*own), F.lit(CELLS)).cast("int")
     cells = F.broadcast(cut.select(F.pmod(F.xxhash64(*DOC), F.lit(CELLS)).cast("int").alias("__cell")).distinct())
     touched = docs.join(cells, cell == F.col("__cell"), "left_semi")
-    same = docs.join(cells, cell == F.col("__cell"), "left_anti").withColumn("removed_lines", F.lit(0))
+    same = docs.join(cells, cell == F.col("__cell"), "left_anti").select("*", F.lit(0).alias("removed_lines"))
     cut = cut.withColumnsRenamed({"doc_id": "__id", "version": "__version"})
     joined = touched.join(cut, (own[0] == F.col("__id")) & (own[1] == F.col("__version")), "left")
     lines = F.split(F.col(text_column), "\n")

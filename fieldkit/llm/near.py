@@ -23,6 +23,7 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 20  # texts of similarity 0.8 agree on a pick with probability 0.8**3: 1 pair in a million shares none
 PICKS = 3
+PASSES = 2  # leaders that every group of candidates gets
 COLUMNS = 1 << 16
 
 
@@ -138,8 +139,8 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     Texts with the same words (ASCII letters in any case) are one class from the start and
     are compared once. Of the texts that share a sketch value, the one with most such
     company leads, and the others are compared with it, so a group of any size needs as many
-    comparisons as it has members. Members unlike their leader choose another one, which is
-    compared with the whole group again, until a pass links nothing new. Texts under
+    comparisons as it has members. Members unlike their leader choose a second one, which is
+    compared with the whole group again. Texts under
     ``words`` words, empty and null ones only join equal ones. Rows with a null id are left
     out; texts that share an id share its class."""
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
@@ -154,27 +155,18 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     texts = saved(texts_of(docs, members.select("doc_id")), "candidates")
 
     left, links = places, None
-    while True:
+    for last in range(PASSES - 1, -1, -1):
         heads = left.groupBy("place").agg(F.max(F.struct("weight", "doc_id", "runs")).alias("head"))
         led = saved(places.join(heads, "place").where("doc_id <> head.doc_id").select(
             F.col("head.doc_id").alias("a"), F.col("head.runs").alias("runs_a"), F.col("doc_id").alias("b"),
             "runs", "weight", "place"), "led")
         alike = F.least("runs", "runs_a") >= threshold * F.greatest("runs", "runs_a")  # else they can't reach it
-        pairs = led.where(alike).select("a", "b").distinct()
-        if links is not None:
-            known = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            pairs = pairs.join(known, ["a", "b"], "left_anti")
-        found = saved(verified(pairs, texts, words, threshold).select("a", "b"), "found")
-        if found.isEmpty():
-            break
+        found = saved(verified(led.where(alike).select("a", "b").distinct(), texts, words, threshold).select("a", "b"), "found")
         links = found if links is None else links.union(found)
-        open_ = led if left is places else led.join(left.select("place", F.col("doc_id").alias("b")), ["place", "b"], "left_semi")
-        left = saved(open_.join(links, ["a", "b"], "left_anti").select(F.col("b").alias("doc_id"), "runs", "weight", "place"), "left")
+        if last:
+            left = led.join(found, ["a", "b"], "left_anti").select(F.col("b").alias("doc_id"), "runs", "weight", "place")
     known = everyone.select("doc_id", "digest").join(distinct.select("digest", F.col("doc_id").alias("first")), "digest")
-    if links is not None:
-        known = known.join(components(links).withColumnRenamed("id", "first"), "first", "left")
-    else:
-        known = known.withColumn("root", F.col("first"))
+    known = known.join(components(links).withColumnRenamed("id", "first"), "first", "left")
     class_id = F.coalesce("root", "first")
     return known.select("doc_id", class_id.alias("class_id"), (F.col("doc_id") == class_id).alias("kept"))
 
