@@ -143,7 +143,7 @@ def read_documents(files: DataFrame, id_type: str = "long") -> DataFrame:
 
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one small row per file
     placed = files.withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
-    return placed.repartition("path").select("path", "start").mapInArrow(
+    return placed.repartition(max(1, files.count())).select("path", "start").mapInArrow(
         read, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
 
 
