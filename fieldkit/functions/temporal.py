@@ -34,8 +34,8 @@ def ntz_from_micros(col: str | Column) -> Column:
 
 
 def utc_date_from_seconds(seconds: str | Column) -> Column:
-    """UTC calendar date of whole epoch seconds."""
-    return F.date_from_unix_date(F.floor(_c(seconds) / F.lit(86400)).cast("int"))
+    """UTC calendar date of whole epoch seconds; NULL outside the calendar's range."""
+    return F.date_from_unix_date(F.floor(_c(seconds) / F.lit(86400)).try_cast("int"))
 
 
 def integer_text(col: str | Column) -> Column:

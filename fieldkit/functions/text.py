@@ -17,8 +17,8 @@ RATING_PATTERN = r"(\d+(\.\d+)?)/10"
 def words(col: str | Column) -> Column:
     """Array of lower-cased words of a text column; empty pieces removed."""
     c = F.col(col) if isinstance(col, str) else col
-    pieces = F.split(F.lower(c), WORD_BREAK, -1)
-    return F.filter(pieces, lambda w: w != F.lit(""))
+    pieces = F.filter(F.split(c, WORD_BREAK, -1), lambda w: w != F.lit(""))
+    return F.transform(pieces, F.lower)  # after the split: some letters' lower case depends on their neighbours
 
 
 def rating(col: str | Column) -> Column:

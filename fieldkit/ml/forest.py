@@ -16,7 +16,7 @@ TREES_PER_STAGE = 25
 
 
 def fit_random_forest(train: DataFrame, features: Sequence[str], code: str, trees: int = 100,
-                      seed: int = 42, max_depth: int = 20, max_bins: int = 64) -> RandomForestClassificationModel:
+                      seed: int = 42, max_depth: int = 30, max_bins: int = 64) -> RandomForestClassificationModel:
     """Gini trees on bootstrap samples, sqrt(#features) candidates per split."""
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(train)
     rf = RandomForestClassifier(featuresCol="_features", labelCol=code, numTrees=trees, impurity="gini",

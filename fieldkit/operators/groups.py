@@ -1,4 +1,4 @@
-"""Group-level building blocks: checked broadcasts, group maxima with ties, join-backs."""
+"""Group-level building blocks: group maxima with ties, join-backs."""
 
 from __future__ import annotations
 
@@ -7,25 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldkit.session import materialize
-
-# Largest number of rows a per-group table may have to be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise a per-group table and broadcast it only if its row count is within bound.
-
-    The table is checkpointed to shared storage first, so it is computed once and its size
-    is known rather than estimated. Above the bound the plain table is returned and the join
-    falls back to a shuffle join, where adaptive execution splits skewed partitions.
-    """
-    table = materialize(small)
-    if table.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(table)
-    return table
-
-
 def rows_at_group_max(df: DataFrame, by: Sequence[str], value: str,
                       extra_aggs: Sequence = (), having=None) -> DataFrame:
     """Rows whose ``value`` equals the maximum of their group; ties and repeats all kept.
@@ -38,4 +19,4 @@ def rows_at_group_max(df: DataFrame, by: Sequence[str], value: str,
     best = df.groupBy(*by).agg(F.max(value).alias(value), *extra_aggs)
     if having is not None:
         best = best.where(having)
-    return df.join(bounded_broadcast(best), on=[*by, value], how="inner")
+    return df.join(best, on=[*by, value], how="inner")

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldkit.operators.groups import bounded_broadcast
 from fieldkit.operators.quantiles import exact_quantiles
 
 
@@ -27,7 +26,7 @@ def histogram_with_bins(values: DataFrame, by: Sequence[str], value: str, bins:
 
     Returns ``*by, bin, lower, upper, count`` with every bin from 0 to k - 1."""
     by = list(by)
-    plan = bounded_broadcast(bins.select(*by, "_lo", "_hi", "_k"))
+    plan = materialize(bins.select(*by, "_lo", "_hi", "_k"))
     x = values.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_x"))
     j = x.join(plan, on=by, how="inner")
     width = (F.col("_hi") - F.col("_lo")) / F.col("_k")

@@ -168,7 +168,7 @@ def kmeans_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     n = rows.count()
     if n == 0:
         return rows.select(*KEY, "city_label", F.lit(None).cast("int").alias("cluster"))
-    return kmeans_labels(rows, FEATURES, min(k, n), SEED).select(*KEY, "city_label", "cluster")
+    return kmeans_labels(rows, FEATURES, k, SEED).select(*KEY, "city_label", "cluster")
 
 
 def climate_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:

@@ -17,26 +17,11 @@ from fieldkit.sources.tables import load
 
 TABLE = "colour_samples"
 SEED = 42
-# Spark resolves column names case-insensitively, so the 0-1 channels are computed under
-# internal names and only renamed to r, g, b in the published feature table.
+# Spark resolves column names case-insensitively, so the 0-1 channels can't be called r, g, b beside R, G, B.
 FEATURE_SETS = {"rgb": ["red", "green", "blue"], "lab": ["lab_l", "lab_a", "lab_b"],
                 "hsv": ["hsv_h", "hsv_s", "hsv_v"]}
 BAYES_TEST_FRACTION = 0.15
 TEST_FRACTION = 0.25
-# Representative display colour (R, G, B) of each colour name.
-DISPLAY_RGB = {
-    "red": (255, 0, 0),
-    "orange": (255, 112, 0),
-    "yellow": (255, 255, 0),
-    "green": (0, 231, 0),
-    "blue": (0, 0, 255),
-    "purple": (185, 0, 185),
-    "brown": (117, 60, 0),
-    "pink": (255, 184, 184),
-    "black": (0, 0, 0),
-    "grey": (150, 150, 150),
-    "white": (255, 255, 255),
-}
 OUT_COLUMNS = ["features", "R", "G", "B", "Label", "predicted"]
 
 
@@ -65,14 +50,14 @@ def _lab_sql() -> str:
 
 
 # DuckDB, like Spark, resolves names case-insensitively: the 0-1 channels are rr, gg, bb
-# inside the query and are returned (by position) as r, g, b.
+# inside the query and are returned as red, green, blue.
 COLOUR_FEATURES_SQL = """
 WITH s AS (SELECT R, G, B, Label, R / 255.0 AS rr, G / 255.0 AS gg, B / 255.0 AS bb FROM colour_samples),
 v AS (SELECT *, greatest(rr, gg, bb) AS mx, least(rr, gg, bb) AS mn FROM s),
 h AS (SELECT *, CASE WHEN bb = mx THEN 4.0 + (rr - gg) / (mx - mn) WHEN gg = mx THEN 2.0 + (bb - rr) / (mx - mn)
                      ELSE (gg - bb) / (mx - mn) END / 6.0 AS h6 FROM v WHERE mx > mn
       UNION ALL SELECT *, 0.0 AS h6 FROM v WHERE mx = mn)
-SELECT R, G, B, Label, rr AS r, gg AS g, bb AS b, """ + _lab_sql() + """,
+SELECT R, G, B, Label, rr AS red, gg AS green, bb AS blue, """ + _lab_sql() + """,
   CASE WHEN mx = mn THEN 0.0 ELSE h6 - floor(h6) END AS hsv_h,
   CASE WHEN mx = 0 THEN 0.0 ELSE (mx - mn) / mx END AS hsv_s, mx AS hsv_v
 FROM h
@@ -87,8 +72,7 @@ def swatches(spark: SparkSession, folder: str) -> DataFrame:
 def colour_features(spark: SparkSession, folder: str) -> DataFrame:
     """RGB in 0-1, CIELAB and HSV of every swatch."""
     f = with_colour_features(load(spark, folder, TABLE, ["R", "G", "B", "Label"]))
-    return f.select("R", "G", "B", "Label", F.col("red").alias("r"), F.col("green").alias("g"),
-                    F.col("blue").alias("b"), "lab_l", "lab_a", "lab_b", "hsv_h", "hsv_s", "hsv_v")
+    return f.select("R", "G", "B", "Label", "red", "green", "blue", "lab_l", "lab_a", "lab_b", "hsv_h", "hsv_s", "hsv_v")
 
 
 def colour_train_test_split(spark: SparkSession, folder: str, test_fraction: float = TEST_FRACTION,
@@ -176,7 +160,7 @@ def decision_grid(spark: SparkSession, folder: str, lightness: float = 67.0, res
                   features: str = "lab") -> DataFrame:
     """Score a LAB grid at fixed lightness (a and b from -100 to 100) with naive Bayes
     trained on the swatches; each grid point gets its sRGB colour, the predicted name and
-    that name's display colour."""
+    the mean colour of that name's training swatches."""
     data = split_features(spark, folder, BAYES_TEST_FRACTION)
     model = fit_gaussian_nb(data.where("split = 'train'"), FEATURE_SETS[features], "Label")
     step = 200.0 / (resolution - 1)
@@ -187,9 +171,9 @@ def decision_grid(spark: SparkSession, folder: str, lightness: float = 67.0, res
     # checkpoints keep the nested colour conversions from being inlined into each other
     grid = materialize(grid.withColumns({"red": r, "green": g, "blue": b}))
     grid = materialize(with_spaces(grid))
-    display = spark.createDataFrame([(k, *v) for k, v in DISPLAY_RGB.items()],
-                                    "predicted string, display_r int, display_g int, display_b int")
+    display = data.where("split = 'train'").groupBy(F.col("Label").alias("predicted")).agg(
+        *[F.round(F.avg(c)).cast("int").alias(f"display_{c.lower()}") for c in ("R", "G", "B")])
     scored = grid.withColumn("predicted", model.predict())
-    return scored.join(F.broadcast(display), "predicted", "left").select(
+    return scored.join(display, "predicted", "left").select(
         "grid_a", "grid_b", F.col("red").alias("r"), F.col("green").alias("g"), F.col("blue").alias("b"),
         "predicted", "display_r", "display_g", "display_b")

@@ -15,7 +15,7 @@ from fieldkit.functions.pvalues import t_two_sided_p
 from fieldkit.functions.temporal import (integer_text, is_weekday, iso_week, iso_year,
                                          utc_date_from_seconds)
 from fieldkit.functions.text import rating, words
-from fieldkit.operators.groups import bounded_broadcast, rows_at_group_max
+from fieldkit.operators.groups import rows_at_group_max
 from fieldkit.operators.histogram import auto_bin_histogram
 from fieldkit.operators.quantiles import exact_quantiles
 from fieldkit.functions import pvalues as pv
@@ -79,7 +79,7 @@ WHERE rel_score = (SELECT MAX(rel_score) FROM r r2 WHERE r2.subreddit = r.subred
 def relative_scores_of(df: DataFrame) -> DataFrame:
     """Every comment of a forum with positive mean score, with score / forum mean."""
     means = df.groupBy("subreddit").agg(F.avg("score").alias("forum_mean")).where("forum_mean > 0")
-    j = df.join(bounded_broadcast(means), on="subreddit", how="inner")
+    j = df.join(means, on="subreddit", how="inner")
     return j.select("id", "subreddit", "author", "score", "forum_mean",
                     (F.col("score") / F.col("forum_mean")).alias("rel_score"))
 
@@ -193,7 +193,11 @@ def weekend_tests(daily: DataFrame, by: list[str]) -> DataFrame:
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.var_samp("value").alias("var"),
         F.var_pop("value").alias("var_pop"), F.skewness("value").alias("g1"), F.kurtosis("value").alias("g2"),
         F.percentile("value", 0.5).alias("med"))
-    m = materialize(m)
+    # every sample has a row, also the empty one of a forum without weekend (or weekday) comments
+    grid = (long.select(*by, F.lit(1).alias("_one")).distinct()
+            .withColumn("variant", F.explode(F.array(*map(F.lit, ("raw", "log", "weekly")))))
+            .withColumn("day", F.explode(F.array(F.lit("weekday"), F.lit("weekend")))).drop("_one"))
+    m = materialize(grid.join(m, [*keys, "day"], "left").withColumn("n", F.coalesce("n", F.lit(0))))
 
     rows = []
     # normality of each sample

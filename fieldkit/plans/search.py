@@ -59,18 +59,17 @@ GROUP BY ALL
 def chi_square_2x2(table: DataFrame) -> DataFrame:
     """Yates-corrected chi-square test of independence per segment from the full 2 x 2
     table ``segment, cohort, searched, n``; NULL when a margin is 0."""
-    t = table
-    row = t.groupBy("segment", "cohort").agg(F.sum("n").alias("_row"))
-    col = t.groupBy("segment", "searched").agg(F.sum("n").alias("_col"))
-    tot = t.groupBy("segment").agg(F.sum("n").alias("_tot"))
-    j = t.join(row, ["segment", "cohort"]).join(col, ["segment", "searched"]).join(tot, ["segment"])
-    expected = F.col("_row") * F.col("_col") / F.col("_tot")
-    dev = F.greatest(F.abs(F.col("n") - expected) - 0.5, F.lit(0.0))
-    cell = F.when(expected > 0, dev * dev / expected)
-    out = j.groupBy("segment").agg(
-        F.first("_tot").alias("n"), F.sum(cell).alias("_stat"),
-        F.min(F.least(F.col("_row"), F.col("_col"))).alias("_minmargin"))
-    stat = F.when(F.col("_minmargin") > 0, F.col("_stat"))
+    cells = [(c, s) for c in ("control", "treatment") for s in (False, True)]
+    out = table.groupBy("segment").agg(F.sum("n").alias("n"), *[
+        F.sum(F.when((F.col("cohort") == c) & (F.col("searched") == s), F.col("n")).otherwise(0)).alias(f"_{c}_{s}")
+        for c, s in cells])
+    stat, smallest = F.lit(0.0), F.col("n")
+    for c, s in cells:
+        row, col = F.col(f"_{c}_False") + F.col(f"_{c}_True"), F.col(f"_control_{s}") + F.col(f"_treatment_{s}")
+        expected = F.try_divide(row * col, F.col("n"))
+        dev = F.greatest(F.abs(F.col(f"_{c}_{s}") - expected) - 0.5, F.lit(0.0))
+        stat, smallest = stat + F.try_divide(dev * dev, expected), F.least(smallest, row, col)
+    stat = F.when(smallest > 0, stat)
     return out.select("segment", F.lit("chi2").alias("test"), "n", stat.alias("statistic"),
                       F.lit(pv.CHI2_UPPER).alias("_kind"), F.lit(1.0).alias("_a"))
 
@@ -80,9 +79,8 @@ def ab_test_of(users: DataFrame) -> DataFrame:
     treatment sample), for all users and for instructors."""
     tagged = with_cohorts(users)
     chi = chi_square_2x2(crosstab_of(users))
-    sizes = tagged.groupBy("segment").agg(F.count("*").alias("n"))
     mw = mann_whitney(tagged, ["segment"], "cohort", "search_count", "treatment", "control", with_p=False)
-    mw = mw.join(sizes, "segment", "inner").select(
+    mw = chi.select("segment", "n").join(mw, "segment", "left").select(
         "segment", F.lit("mannwhitney").alias("test"), "n", "statistic",
         F.lit(pv.NORMAL_TWO_SIDED).alias("_kind"), F.col("_z").alias("_a"))
     both = chi.unionByName(mw)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkit.functions.temporal import month_key
-from fieldkit.operators.groups import bounded_broadcast
 from fieldkit.operators.nearest import nearest_on_sphere
 from fieldkit.sources.tables import load
 

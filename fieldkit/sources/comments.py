@@ -79,15 +79,12 @@ def ingest_comments_json(spark: SparkSession, in_dir: str, out_table: str,
                          quarantine_dir: str) -> IngestReport:
     """Load raw comment JSON-lines files into a Parquet table, quarantining bad lines.
 
-    Both outputs are written in one pass over the input: the parsed flag is computed once
-    and the two writes read a checkpointed copy of the tagged lines.
+    The input is read once for each of the two outputs, and not copied.
     """
-    from fieldkit.session import materialize
-
-    lines = materialize(read_lines(spark, in_dir))
+    lines = read_lines(spark, in_dir)
     good, bad = parse_json_objects(lines, COMMENT_SCHEMA)
     good.write.parquet(out_table)
     bad.write.parquet(quarantine_dir)
     written = spark.read.parquet(out_table).count()
     quarantined = spark.read.parquet(quarantine_dir).count()
-    return IngestReport(read=lines.count(), written=written, quarantined=quarantined)
+    return IngestReport(read=written + quarantined, written=written, quarantined=quarantined)
