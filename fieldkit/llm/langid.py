@@ -128,7 +128,7 @@ def identify(docs: DataFrame, learn_from: Column | None = None, label_column: st
     ``docs`` has ``doc_id``, ``text`` and the labels; the network learns from at most ``sample`` labelled texts where
     ``learn_from`` holds, 512 characters of each. Texts that are null or have no letter are ``und`` with score 0,
     and so are all texts where there is nothing to learn from."""
-    labelled = docs.where(F.lit(True) if learn_from is None else learn_from).select("text", F.col(label_column).alias("label"))
+    labelled = docs.where(F.lit(True) if learn_from is None else learn_from).select("doc_id", "text", F.col(label_column).alias("label"))
     network = train(training_sample(labelled, sample, 2 * WINDOW))
     kind = docs.schema["doc_id"].dataType.simpleString()
     if network is None:

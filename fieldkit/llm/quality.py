@@ -130,6 +130,7 @@ def text_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality of every document, and whether the field could have learned from it."""
     docs = load(spark, tables, "documents", ["doc_id", "text"])
-    labels = load(spark, tables, "labels", ["doc_id", "quality"]).where(~held_out())
-    labelled = docs.join(labels, "doc_id").select("text", F.col("quality").alias("label"))
+    labels = load(spark, tables, "labels", ["doc_id", "quality"]).where(~held_out() & F.col("quality").isNotNull())
+    labels = labels.orderBy(F.xxhash64("doc_id"), "quality").limit(SAMPLE)  # so few that they can be broadcast
+    labelled = docs.join(F.broadcast(labels), "doc_id").select("doc_id", "text", F.col("quality").alias("label"))
     return text_quality(docs, labelled).select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -12,10 +12,15 @@ def held_out(id_column: str = "doc_id") -> Column:
 
 
 def training_sample(rows: DataFrame, limit: int, excerpt: int) -> list[tuple]:
-    """At most ``limit`` rows ``(text, label)``, chosen by a hash of the text, with ``excerpt`` characters from a
-    place in the text that the hash gives. For fitting models on the driver."""
-    order = F.xxhash64("text", F.lit(7))
+    """At most ``limit`` rows ``(text, label)``, chosen by a hash of the row, with ``excerpt`` characters from a
+    place in the text that the hash gives. For fitting models on the driver.
+
+    ``rows`` has ``text``, ``label`` and, best, an id that tells copies of a text apart. A count sets which share
+    of the hashes is looked at, so tasks send about twice ``limit`` rows in all, however many tasks there are."""
+    rows = rows.where("label is not null")
+    share = min(1.0, 2 * limit / max(1, rows.select("label").count()))
+    order = F.xxhash64(*rows.columns)
     start = 1 + F.pmod(order, F.greatest(F.lit(1), F.char_length("text") - excerpt + 1)).cast("int")
-    picked = rows.where("text is not null and label is not null").select(
+    picked = rows.where(F.col("text").isNotNull() & (F.pmod(order, F.lit(1 << 30)) <= int(share * (1 << 30)))).select(
         order.alias("order"), F.substr("text", start, F.lit(excerpt)).alias("text"), "label")
     return [(r.text, r.label) for r in picked.orderBy("order", "label").limit(limit).collect()]
