@@ -25,17 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 
-def apply_scalar(df: DataFrame, col: str, fn: Callable, return_type: DataType, out: str) -> DataFrame:
-    """Add ``out`` = ``fn`` applied element-wise to ``col`` (vectorised over Arrow batches
-    when ``fn`` accepts a pandas Series, else mapped)."""
+def apply_scalar(df: DataFrame, col: str, fn: Callable, return_type: DataType, out: str,
+                 vectorised: bool = False) -> DataFrame:
+    """Add ``out``: ``fn`` of each value of ``col``, or of whole pandas Series if ``vectorised``."""
     def run(s: pd.Series) -> pd.Series:
-        try:
-            res = fn(s)
-            if isinstance(res, pd.Series) and len(res) == len(s):
-                return res
-        except (TypeError, ValueError, AttributeError):
-            pass
-        return s.map(fn)
+        return fn(s) if vectorised else s.map(fn)
     return df.withColumn(out, F.pandas_udf(run, return_type)(F.col(col)))
 
 
@@ -53,7 +47,8 @@ def apply_rows(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.DataFrame]
 
 def map_filter(df: DataFrame, fn: Callable[[dict], dict | None], schema: StructType | str) -> DataFrame:
     """Zero or one output record per row: ``fn(row_dict)`` returns a dict or ``None``."""
-    names = schema.fieldNames() if isinstance(schema, StructType) else None
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = schema.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:

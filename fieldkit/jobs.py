@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldkit.operators.histogram import auto_bin_histogram
-from fieldkit.plans import accesslog, climate, colour, forum, metrics, pagecounts, search, tracks, weather
+from fieldkit.plans import accesslog, climate, colour, forum, metrics, pagecounts, rejected, search, tracks, weather
 from fieldkit.session import materialize
 from fieldkit.functions.text import rating
 from fieldkit.sources.comments import read_comments_json, read_lines
@@ -249,6 +249,15 @@ def track_cleanup(spark, in_dir, out_dir):
     write_gpx(points, _out(out_dir, "gpx"))
 
 
+def quarantine_lines(spark, pagecounts_dir, access_dir, out_dir):
+    """Log lines that the parsers reject as Parquet, and valid and invalid lines per file as CSV."""
+    access = spark.read.text(access_dir).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    tables = {pagecounts.TABLE: pagecounts.read_pagecount_files(spark, pagecounts_dir), accesslog.TABLE: access}
+    rejected.quarantined_lines(spark, tables).write.parquet(_out(out_dir, "lines"))
+    bad = spark.read.parquet(_out(out_dir, "lines"))
+    rejected.lines_per_file(spark, tables, bad).write.csv(_out(out_dir, "counts"), header=True)
+
+
 def ingest_comments(spark, in_dir, out_table, quarantine):
     """Comment JSON-lines files into Parquet, bad lines quarantined."""
     from fieldkit.sources.comments import ingest_comments_json
@@ -284,6 +293,7 @@ JOBS = {
     "colour-models": (colour_models, ["input", "output"]),
     "sensor-fusion": (sensor_fusion, ["input", "output"]),
     "track-cleanup": (track_cleanup, ["input", "output"]),
+    "quarantine-lines": (quarantine_lines, ["pagecounts", "access", "output"]),
     "ingest-comments": (ingest_comments, ["input", "table", "quarantine"]),
     "ingest-observations": (ingest_observations, ["input", "table", "quarantine"]),
 }

@@ -1,11 +1,10 @@
-"""Principal components and k-means on climate features (MLlib)."""
+"""Principal components of climate features (MLlib)."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +30,3 @@ def pca_columns(df: DataFrame, features: Sequence[str], k: int = 2, prefix: str
         expr = sum((F.col(f) - F.lit(means[f])) * F.lit(float(col[i])) for i, f in enumerate(features))
         out = out.withColumn(f"{prefix}{j + 1}", expr)
     return out
-
-
-def kmeans_labels(df: DataFrame, features: Sequence[str], k: int = 8, seed: int = 42,
-                  out: str = "cluster") -> DataFrame:
-    """k-means (k-means|| initialisation, seeded) cluster index of each row."""
-    vec = VectorAssembler(inputCols=list(features), outputCol="_v").transform(df)
-    model = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol=out).fit(vec)
-    return model.transform(vec).drop("_v").withColumn(out, F.col(out).cast("int"))

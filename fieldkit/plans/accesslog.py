@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fieldkit.functions.udf import apply_rows, apply_scalar, map_filter
 from fieldkit.operators.stats import pearson
 from fieldkit.sources.tables import load
 
@@ -13,19 +17,25 @@ TABLE = "access_lines"
 # an upper-case method and HTTP/d.d, the status and the byte count (digits only). The
 # pattern ends with \z (end of text): '$' would also accept a trailing line terminator.
 LOG_PATTERN = r'^(\S+) - - \[\S+ [+-]\d+\] "[A-Z]+ \S+ HTTP/\d\.\d" \d+ (\d+)\z'
+# The bracketed instant of a valid line, such as 01/Aug/2026:00:07:33 +0530.
+TIME_PATTERN = r"\[(\d\d/[A-Z][a-z]{2}/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]"
+VISIT_GAP_SECONDS = 1800
+
 
+def _bytes(col: str) -> Column:
+    """Byte count of a valid line, NULL for lines that don't fit the grammar or BIGINT."""
+    return F.when(F.col(col).rlike(LOG_PATTERN), F.regexp_extract(col, LOG_PATTERN, 2).try_cast("bigint"))
 
-def parse_access_lines(lines: DataFrame, col: str = "line") -> DataFrame:
-    """``hostname, bytes`` of every line that matches the grammar; others are dropped."""
-    ok = F.col(col).rlike(LOG_PATTERN)
-    out = lines.where(ok).select(F.regexp_extract(col, LOG_PATTERN, 1).alias("hostname"),
-                                 F.regexp_extract(col, LOG_PATTERN, 2).try_cast("bigint").alias("bytes"))
-    return out.where(F.col("bytes").isNotNull())
+
+def parse_access_lines(lines: DataFrame, col: str = "line", *extra: Column) -> DataFrame:
+    """``hostname, bytes`` (and ``extra``) of every line that matches the grammar; others are dropped."""
+    return lines.where(F.col(col).rlike(LOG_PATTERN)).select(
+        F.regexp_extract(col, LOG_PATTERN, 1).alias("hostname"), _bytes(col).alias("bytes"), *extra).where("bytes is not null")
 
 
 def invalid_access_lines(lines: DataFrame, col: str = "line") -> DataFrame:
-    """Lines that do not fit the grammar."""
-    return lines.where(~F.col(col).rlike(LOG_PATTERN))
+    """The lines that :func:`parse_access_lines` drops."""
+    return lines.where(_bytes(col).isNull())
 
 
 def access_log_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +85,99 @@ s AS (SELECT COUNT(*)::BIGINT AS n_hosts, regr_sxy(bytes::DOUBLE, requests::DOUB
 SELECT n_hosts, CASE WHEN sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r,
        CASE WHEN sxx > 0 AND syy > 0 THEN (sxy / sqrt(sxx * syy)) ^ 2 END AS r2 FROM s
 """
+
+
+# ---------------------------------------------------------------- visits
+
+def visits_of(requests: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Visits of each host from ``hostname, at, bytes``: requests no more than ``gap`` seconds apart.
+
+    Requests are first joined into parts within each host and day, then parts into visits, so
+    that a host with most of the traffic is spread over its days."""
+    second = requests.withColumn("at", F.unix_seconds("at")).withColumn("__day", F.floor(F.col("at") / 86400))
+
+    def joined(parts: DataFrame, keys: list[str]) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("first", "last")
+        new = F.col("first") - F.lag("last").over(order) > gap
+        numbered = parts.withColumn("__new", F.coalesce(new, F.lit(True)).cast("int")).withColumn("__part", F.sum("__new").over(order))
+        return numbered.groupBy(*keys, "__part").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                                     F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes"))
+
+    single = second.groupBy("hostname", "__day", "at").agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+    daily = joined(single.withColumnsRenamed({"at": "first"}).withColumn("last", F.col("first")), ["hostname", "__day"])
+    return joined(daily.drop("__day", "__part"), ["hostname"]).select(
+        "hostname", F.col("__part").alias("session"), F.timestamp_seconds("first").alias("started"),
+        F.timestamp_seconds("last").alias("ended"), "requests", "bytes")
+
+
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each host, numbered in order of time."""
+    at = F.try_to_timestamp(F.regexp_extract("line", TIME_PATTERN, 1), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    return visits_of(parse_access_lines(load(spark, folder, TABLE, ["line"]), "line", at.alias("at")).where("at is not null"))
+
+
+VISITOR_SESSIONS_SQL = """
+WITH p AS (SELECT regexp_extract(line, '^\\S+') AS hostname, CAST(regexp_extract(line, '(\\d+)$', 1) AS BIGINT) AS bytes,
+                  epoch(try_strptime(regexp_extract(line, '\\[(.*?)\\]', 1), '%d/%b/%Y:%H:%M:%S %z'))::BIGINT AS sec
+           FROM access_lines WHERE regexp_matches(line, '^(\\S+) - - \\[\\S+ [+-]\\d+\\] "[A-Z]+ \\S+ HTTP/\\d\\.\\d" \\d+ (\\d+)\\z')),
+n AS (SELECT *, CASE WHEN sec - lag(sec) OVER (PARTITION BY hostname ORDER BY sec) <= 1800 THEN 0 ELSE 1 END AS new
+      FROM p WHERE sec IS NOT NULL),
+s AS (SELECT *, SUM(new) OVER (PARTITION BY hostname ORDER BY sec, new DESC ROWS UNBOUNDED PRECEDING)::BIGINT AS session FROM n)
+SELECT hostname, session, to_timestamp(MIN(sec)) AS started, to_timestamp(MAX(sec)) AS ended, COUNT(*)::BIGINT AS requests,
+       SUM(bytes)::BIGINT AS bytes
+FROM s GROUP BY hostname, session
+"""
+
+
+# ---------------------------------------------------------------- traffic by content
+
+REQUEST = re.compile(r'\S+ - - \[\S+ [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)', re.ASCII)
+KINDS = {"html": "page", "htm": "page", "txt": "page", "gif": "image", "jpg": "image", "png": "image",
+         "css": "asset", "js": "asset", "": "folder"}
+
+
+def request_of(row: dict) -> dict | None:
+    """File name, path and bytes of a valid log line."""
+    found = REQUEST.fullmatch(row["line"])
+    if not found or int(found[2]) >= 1 << 63:
+        return None
+    return {"file_name": row["file_name"], "path": found[1], "bytes": int(found[2])}
+
+
+def extension_of(path: str) -> str:
+    """Lower-case ending of a path's last part, '' without one."""
+    name = path.split("?")[0].rpartition("/")[2]
+    return name.rpartition(".")[2].lower() if "." in name else ""
+
+
+def kind_of(rows, kinds: dict):
+    """Rows with the ``kind`` that ``kinds`` gives to their extension."""
+    return rows.assign(kind=rows["extension"].map(kinds).fillna("other"))
+
+
+def traffic_of(lines: DataFrame, parse=request_of, extension=extension_of, kind=kind_of, kinds=KINDS) -> DataFrame:
+    """Requests and bytes per file and kind of content, read with the caller's own functions.
+
+    ``parse`` turns a row with ``file_name`` and ``line`` into a record with ``file_name``, ``path`` and
+    ``bytes``, or None; ``extension`` works on one path; ``kind`` adds ``kind`` to a batch of records, given ``kinds``."""
+    record = T.StructType.fromDDL("file_name string, path string, bytes long")
+    found = apply_scalar(map_filter(lines, parse, record), "path", extension, T.StringType(), "extension")
+    labelled = apply_rows(found, kind, T.StructType([*found.schema.fields, T.StructField("kind", T.StringType())]), kinds)
+    return labelled.groupBy("file_name", "kind").agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
+
+
+def traffic_by_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests and bytes per log file and kind of content."""
+    return traffic_of(load(spark, folder, TABLE, ["file_name", "line"]))
+
+
+TRAFFIC_BY_CONTENT_SQL = """
+WITH p AS (SELECT file_name, regexp_extract(line, '" \\d+ (\\d+)\\z', 1)::BIGINT AS bytes,
+                  string_split(string_split(regexp_extract(line, '"[A-Z]+ (\\S+) HTTP', 1), '?')[1], '/')[-1] AS name
+           FROM access_lines WHERE regexp_matches(line, '^(\\S+) - - \\[\\S+ [+-]\\d+\\] "[A-Z]+ \\S+ HTTP/\\d\\.\\d" \\d+ (\\d+)\\z')),
+e AS (SELECT *, CASE WHEN contains(name, '.') THEN lower(string_split(name, '.')[-1]) ELSE '' END AS extension FROM p)
+SELECT file_name, CASE WHEN extension IN ('html', 'htm', 'txt') THEN 'page' WHEN extension IN ('gif', 'jpg', 'png') THEN 'image'
+                       WHEN extension IN ('css', 'js') THEN 'asset' WHEN extension = '' THEN 'folder' ELSE 'other' END AS kind,
+       COUNT(*)::BIGINT AS requests, SUM(bytes)::BIGINT AS bytes
+FROM e GROUP BY ALL
+"""

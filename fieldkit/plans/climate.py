@@ -7,12 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldkit.ml.clusters import kmeans_labels
 from fieldkit.ml.extra_trees import fit_extra_trees, predict_extra_trees
 from fieldkit.ml.forest import fit_random_forest, forest_predict
 from fieldkit.ml.knn import knn_predict, majority_vote
 from fieldkit.ml.labels import decode, label_codes
 from fieldkit.ml.naive_bayes import fit_gaussian_nb
-from fieldkit.ml.projection import kmeans_labels, pca_columns
+from fieldkit.ml.projection import pca_columns
 from fieldkit.ml.scaling import apply_minmax, apply_standard, fit_minmax, fit_standard
 from fieldkit.ml.split import hash_split
 from fieldkit.plans.weather import FEATURES, STATION_YEAR_FEATURES_SQL, station_year_features
@@ -155,27 +156,35 @@ def city_classifier_accuracy(spark: SparkSession, folder: str) -> DataFrame:
                     F.avg((F.col("predicted_city") == F.col("city_label")).cast("double")).alias("accuracy"))
 
 
+def scaled_projection(rows: DataFrame) -> DataFrame:
+    """Two principal components of the min-max scaled features of ``rows``."""
+    scaled = materialize(apply_minmax(rows, fit_minmax(rows, FEATURES)))
+    return pca_columns(scaled, FEATURES, 2).select(*KEY, "city_label", "pc1", "pc2")
+
+
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Two principal components of the min-max scaled labelled features."""
-    scaled = materialize(minmax_scale(spark, folder))
-    return pca_columns(scaled, FEATURES, 2).select(*KEY, "city_label", "pc1", "pc2")
+    return scaled_projection(labelled(complete_rows(spark, folder)))
+
+
+def archived_and_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete labelled station-years of the daily records and of the archive (``climate_years``);
+    the daily records count where both have a station-year."""
+    current = materialize(station_year_features(spark, folder).select(*KEY, "city_label", *FEATURES))
+    archive = load(spark, folder, "climate_years", [*KEY, "city_label", *FEATURES])
+    rows = current.unionByName(archive.join(current.select(*KEY), KEY, "left_anti"))
+    return materialize(labelled(rows).dropna(subset=FEATURES))
 
 
 def kmeans_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
-    """k-means cluster (k = 8, seeded; fewer when there are fewer rows) of each labelled
-    station-year on unscaled features."""
-    rows = labelled(complete_rows(spark, folder))
-    n = rows.count()
-    if n == 0:
-        return rows.select(*KEY, "city_label", F.lit(None).cast("int").alias("cluster"))
-    return kmeans_labels(rows, FEATURES, k, SEED).select(*KEY, "city_label", "cluster")
+    """k-means cluster of each labelled station-year on unscaled features."""
+    return kmeans_labels(archived_and_current(spark, folder), FEATURES, k, SEED).select(*KEY, "city_label", "cluster")
 
 
 def climate_clusters(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """Station-years per (city, cluster): clusters of the unscaled features, alongside each
     cluster's mean position in the two-component projection of the scaled features."""
-    clusters = kmeans_clusters(spark, folder, k)
-    proj = pca_projection(spark, folder)
-    j = clusters.join(proj.select(*KEY, "pc1", "pc2"), KEY, "inner")
-    return j.groupBy("city_label", "cluster").agg(F.count("*").alias("n"), F.avg("pc1").alias("mean_pc1"),
-                                                  F.avg("pc2").alias("mean_pc2"))
+    rows = archived_and_current(spark, folder)
+    clusters = kmeans_labels(rows, FEATURES, k, SEED).select(*KEY, "cluster")
+    return scaled_projection(rows).join(clusters, KEY).groupBy("city_label", "cluster").agg(
+        F.count("*").alias("n"), F.avg("pc1").alias("mean_pc1"), F.avg("pc2").alias("mean_pc2"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldkit.functions.temporal import month_key
 from fieldkit.operators.nearest import nearest_on_sphere
+from fieldkit.session import materialize
 from fieldkit.sources.tables import load
 
 OBS = "weather_obs"
@@ -83,7 +84,7 @@ def city_climate_of(cities: DataFrame, station_means: DataFrame) -> DataFrame:
 
 def city_climate(spark: SparkSession, folder: str) -> DataFrame:
     """Population density and nearest station's temperature of each city."""
-    return city_climate_of(load(spark, folder, CITIES), station_tmax(spark, folder))
+    return city_climate_of(load(spark, folder, CITIES), materialize(station_tmax(spark, folder)))
 
 
 CITY_CLIMATE_SQL = """

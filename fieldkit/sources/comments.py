@@ -62,7 +62,13 @@ def parse_json_objects(lines: DataFrame, schema: T.StructType, text_col: str = "
     """
     is_object = F.from_json(F.col(text_col), T.MapType(T.StringType(), T.StringType())).isNotNull()
     tagged = lines.withColumn("_is_object", is_object)
-    good = tagged.where("_is_object").select(F.from_json(F.col(text_col), schema).alias("_r")).select("_r.*")
+    parsed = tagged.where("_is_object").select(F.from_json(F.col(text_col), schema).alias("_r"),
+                                               F.try_parse_json(F.col(text_col)).alias("_v"))
+    # from_json reads any value into a text field, so the type of those is looked up
+    is_text = {f.name: F.schema_of_variant(F.try_variant_get("_v", f"$.{f.name}", "variant")) == "STRING"
+               for f in schema.fields if f.dataType == T.StringType()}
+    good = parsed.select(*[F.when(is_text[n] | F.col("_v").isNull(), F.col(f"_r.{n}")).alias(n) if n in is_text
+                           else F.col(f"_r.{n}") for n in schema.fieldNames()])
     bad = tagged.where(~F.col("_is_object")).select(F.col(file_col).alias("file_name"),
                                                    F.col(text_col).alias("line"))
     return good, bad

@@ -7,7 +7,7 @@ point's) and attribute order does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkit.functions.temporal import iso_utc_text, parse_utc_text
@@ -17,12 +17,19 @@ _POINT = "struct<_lat: double, _lon: double, time: string>"
 GPX_SCHEMA = f"trk array<struct<trkseg: array<struct<trkpt: array<{_POINT}>>>>>"
 
 
+def _without_prefix(doc: str) -> Column:
+    """The document with plain tags where its own tags carry a prefix for the GPX namespace."""
+    prefix = F.regexp_extract(doc, r"""xmlns:([\w.-]+)\s*=\s*["']""" + GPX_NAMESPACE + "[\"']", 1)
+    tag = F.concat(F.lit(r"(</?)\Q"), prefix, F.lit(r":\E"))
+    return F.when(prefix == "", F.col(doc)).otherwise(F.regexp_replace(F.col(doc), tag, F.lit("$1")))
+
+
 def parse_gpx(docs: DataFrame, doc_col: str = "gpx", key: str = "track_id") -> DataFrame:
     """One row per track point: ``key, segment, seq, lat, lon, time`` in document order.
 
     ``segment`` numbers the document's trkseg elements and ``seq`` its points, both from
     0; ``time`` is the point's own time in UTC, NULL when absent."""
-    parsed = docs.select(key, F.from_xml(F.col(doc_col), GPX_SCHEMA).alias("_g"))
+    parsed = docs.select(key, F.from_xml(_without_prefix(doc_col), GPX_SCHEMA).alias("_g"))
     segs = F.flatten(F.transform(F.col("_g.trk"), lambda t: F.coalesce(t["trkseg"], F.array())))
     numbered = F.flatten(F.transform(
         segs, lambda s, i: F.transform(F.coalesce(s["trkpt"], F.array()),

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fieldkit.functions.temporal import integer_text, utc_date_from_seconds
 from fieldkit.functions.text import words
@@ -54,9 +54,13 @@ def read_published(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return spark.read.parquet(version_path(out_dir, versions[-1])) if versions else None
 
 
-def _comments(spark: SparkSession, in_dir: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(COMMENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-                 .json(in_dir))
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader; without ``files_per_batch`` a micro-batch takes all files that have arrived."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
+def _comments(spark: SparkSession, in_dir: str, files_per_batch: int | None) -> DataFrame:
+    return _reader(spark, files_per_batch).schema(COMMENT_SCHEMA).json(in_dir)
 
 
 def run(query: StreamingQuery) -> None:
@@ -68,7 +72,7 @@ def run(query: StreamingQuery) -> None:
 
 def stream_group_averages(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str,
                           available_now: bool = True, processing_time: str = "1 minute",
-                          files_per_batch: int = 1) -> StreamingQuery:
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """Running mean score per forum over comment JSON-lines files."""
     agg = _comments(spark, in_dir, files_per_batch).groupBy("subreddit").agg(
         F.sum("score").alias("_sum"), F.count("score").alias("_n"))
@@ -79,7 +83,7 @@ def stream_group_averages(spark: SparkSession, in_dir: str, out_dir: str, checkp
 
 def stream_word_counts(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str,
                        available_now: bool = True, processing_time: str = "1 minute",
-                       files_per_batch: int = 1) -> StreamingQuery:
+                       files_per_batch: int | None = None) -> StreamingQuery:
     """Running word frequencies of comment bodies."""
     c = _comments(spark, in_dir, files_per_batch)
     agg = c.select(F.explode(words("body")).alias("word")).groupBy("word").agg(F.count("*").alias("count"))
@@ -89,7 +93,7 @@ def stream_word_counts(spark: SparkSession, in_dir: str, out_dir: str, checkpoin
 
 def stream_daily_comment_counts(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str,
                                 available_now: bool = True, processing_time: str = "1 minute",
-                                files_per_batch: int = 1) -> StreamingQuery:
+                                files_per_batch: int | None = None) -> StreamingQuery:
     """Distinct comments per UTC day and forum; late rows of old days update their day.
 
     No watermark: rows of any age count, so the de-duplication state keeps every
@@ -104,9 +108,9 @@ def stream_daily_comment_counts(spark: SparkSession, in_dir: str, out_dir: str,
 
 def stream_host_totals(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str,
                        available_now: bool = True, processing_time: str = "1 minute",
-                       files_per_batch: int = 1) -> StreamingQuery:
+                       files_per_batch: int | None = None) -> StreamingQuery:
     """Running request count and bytes per host over access-log text files."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(in_dir)
+    lines = _reader(spark, files_per_batch).text(in_dir)
     parsed = parse_access_lines(lines, "value")
     agg = parsed.groupBy("hostname").agg(F.count("*").alias("requests"), F.sum("bytes").alias("bytes"))
     return _start(agg, checkpoint, available_now, processing_time, "complete",
@@ -115,9 +119,9 @@ def stream_host_totals(spark: SparkSession, in_dir: str, out_dir: str, checkpoin
 
 def stream_popular_pages(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str,
                          available_now: bool = True, processing_time: str = "1 minute",
-                         files_per_batch: int = 1) -> StreamingQuery:
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Per micro-batch, the rows at the maximum of each hour the batch touched."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(in_dir)
+    lines = _reader(spark, files_per_batch).text(in_dir)
     lines = lines.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
     parsed = parse_pagecounts(lines)
 
@@ -134,9 +138,9 @@ def popular_pages_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_weather_etl(spark: SparkSession, in_dir: str, out_dir: str, checkpoint: str,
                        available_now: bool = True, processing_time: str = "1 minute",
-                       files_per_batch: int = 1) -> StreamingQuery:
+                       files_per_batch: int | None = None) -> StreamingQuery:
     """Clean Canadian TMAX rows of observation CSV files as they land, appended as gzip
     JSON lines; the file sink's commit log makes each batch appear exactly once."""
-    obs = spark.readStream.schema(OBSERVATION_SCHEMA).option("maxFilesPerTrigger", files_per_batch).csv(in_dir)
+    obs = _reader(spark, files_per_batch).schema(OBSERVATION_SCHEMA).csv(in_dir)
     return _start(clean_tmax(obs), checkpoint, available_now, processing_time, "append",
                   lambda w: w.format("json").option("compression", "gzip").option("path", out_dir))

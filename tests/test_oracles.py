@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same
-from fieldkit.plans import accesslog, climate, colour, forum, metrics, pagecounts, search, tracks, weather
+from fieldkit.plans import accesslog, climate, colour, community, forum, metrics, pagecounts, rejected, search, tracks, weather
 
 CASES = [
     (forum.group_averages, forum.GROUP_AVERAGES_SQL),
@@ -44,6 +44,12 @@ CASES = [
     (climate.standard_scale, climate.STANDARD_SCALE_SQL),
     (climate.minmax_scale, climate.MINMAX_SCALE_SQL),
     (climate.label_encode, climate.LABEL_ENCODE_SQL),
+    (pagecounts.trending_pages, pagecounts.TRENDING_PAGES_SQL),
+    (accesslog.visitor_sessions, accesslog.VISITOR_SESSIONS_SQL),
+    (accesslog.traffic_by_content, accesslog.TRAFFIC_BY_CONTENT_SQL),
+    (rejected.quarantined_lines, rejected.QUARANTINED_LINES_SQL),
+    (community.comment_threads, community.COMMENT_THREADS_SQL),
+    (community.forum_keywords, community.FORUM_KEYWORDS_SQL),
 ]
 
 

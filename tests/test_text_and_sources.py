@@ -10,6 +10,7 @@ from fieldkit.functions.colour import rgb_to_hsv, rgb_to_lab
 from fieldkit.functions.text import rating, words
 from fieldkit.plans.accesslog import parse_access_lines
 from fieldkit.plans.pagecounts import parse_pagecounts
+from fieldkit.sources.comments import COMMENT_SCHEMA, parse_json_objects
 from fieldkit.sources.gpx import gpx_documents, parse_gpx
 
 
@@ -80,3 +81,20 @@ def test_gpx_parse_and_round_trip(spark):
     again = parse_gpx(gpx_documents(parse_gpx(docs))).orderBy("seq").collect()
     assert [(p.segment, p.seq, p.lat, p.lon, p.time) for p in again] == \
         [(p.segment, p.seq, p.lat, p.lon, p.time) for p in pts]
+
+
+def test_gpx_with_a_namespace_prefix(spark):
+    """Made-up walks, with and without a prefix."""
+    plain = ('<gpx xmlns="http://www.topografix.com/GPX/1/0"><time>2020-01-01T00:00:00Z</time><trk><trkseg>'
+             '<trkpt lon="2" lat="1"><time>2020-01-02T00:00:00Z</time></trkpt></trkseg></trk></gpx>')
+    prefixed = plain.replace("</", "<@").replace("<", "<g.x:").replace("<g.x:@", "</g.x:").replace("xmlns=", "xmlns:g.x=")
+    got = parse_gpx(spark.createDataFrame([(1, plain), (2, prefixed)], "track_id long, gpx string")).orderBy("track_id").collect()
+    assert len(got) == 2 and tuple(got[0])[1:] == tuple(got[1])[1:] and got[0].lat == 1
+
+
+def test_text_fields_of_another_type_are_null(spark):
+    """Made-up records."""
+    lines = ['{"id": "a", "author": 5, "body": {"x": 1}, "score": "7", "edited": true}', '{"id": "b", "author": "5", "body": null, "score": 7}', "[1]"]
+    good, bad = parse_json_objects(spark.createDataFrame([(x, "f") for x in lines], "value string, file_name string"), COMMENT_SCHEMA)
+    got = {r.id: (r.author, r.body, r.score, r.edited) for r in good.collect()}
+    assert got == {"a": (None, None, None, None), "b": ("5", None, 7, None)} and bad.count() == 1
