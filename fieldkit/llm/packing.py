@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fieldkit.llm.numbering import number_rows
 from fieldkit.llm.scratch import saved
-from fieldkit.llm.tokens import Encoder, tokenizer_json
+from fieldkit.llm.tokens import shared_encoder, tokenizer_json
 from fieldkit.llm.words import slices
 from fieldkit.sources.tables import load
 
@@ -78,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end: int = 1, capacity: int =
     only where they are longer than ``capacity``. Null texts are empty."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer, end)
+        encoder = shared_encoder(tokenizer, end)
         for batch in batches:
             for rows in slices(batch, "text"):
                 ids, starts = encoder(rows["text"].to_pylist())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldkit.llm.scratch import saved
-from fieldkit.llm.tokens import Encoder, tokenizer_json
+from fieldkit.llm.tokens import shared_encoder, tokenizer_json
 from fieldkit.llm.words import slices
 from fieldkit.session import scratch_path
 from fieldkit.sources.tables import load
@@ -103,7 +103,7 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer: str, end: int = 0,
                 if writer is None:
                     system, local = fs.FileSystem.from_uri(path)
                     system.create_dir(local.rsplit("/", 1)[0], recursive=True)
-                    encoder = Encoder(tokenizer, end)
+                    encoder = shared_encoder(tokenizer, end)
                     sink, index_sink = system.open_output_stream(local), system.open_output_stream(local + ".docs")
                     writer = SequenceWriter(sink, length, wide=encoder.tokenizer.get_vocab_size() > 1 << 16)
                     index = pa.ipc.new_file(index_sink, pa.schema([("doc_id", kind or rows["doc_id"].type)]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 # The byte-level alphabet writes visible Latin-1 characters as themselves and numbers the rest from 256.
 VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 ALPHABET = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in set(VISIBLE))}
-WORD = re.compile(r"( ?)([^\W\d_]+)([.,;:!?]?)")
+WORD = re.compile(r"( ?)([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 OTHER_SPACE = re.compile(r"[^\S \n]|\0")
 PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+$")
 
@@ -55,7 +56,7 @@ class Encoder:
 
     def _encode(self, piece: str) -> list[int]:
         word = WORD.fullmatch(piece)
-        if not word or not piece.isascii() and max(piece) > "\xff":
+        if not word or not piece.isascii() and (max(piece) > "\xff" or not word[2].isalpha()):  # ² is no letter
             return self.tokenizer.encode(piece, add_special_tokens=False).ids
         space, letters, mark = word.groups()
         letters = (space if self.spaces else "") + (letters.lower() if self.lower else letters)
@@ -77,7 +78,7 @@ class Encoder:
                 elif "  " in text or "\n\n" in text or " \n" in text or "\n " in text:
                     pieces.extend(map(known.__getitem__, PIECE.findall(text)))
                 else:
-                    pieces.extend(map(known.__getitem__, text.replace(" ", "\0 ").split("\0")))
+                    pieces.extend(map(known.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
             pieces.append(0)
             counts.append(len(pieces) - before)
         at, starts = np.array(pieces, np.int64), np.array(self.starts, np.int64)
@@ -86,3 +87,9 @@ class Encoder:
         from_ = np.repeat(starts[at] - ends + sizes, sizes)
         ids = np.array(self.ids, np.uint32)[from_ + np.arange(len(from_))]
         return ids, np.concatenate([[0], ends[np.cumsum(counts) - 1]]) if counts else np.zeros(1, np.int64)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str, end: int) -> Encoder:
+    """The encoder of this Python process, so that the tasks that it runs share the known words."""
+    return Encoder(definition, end)

@@ -136,7 +136,8 @@ def test_shards_keep_copies_together_and_number_their_rows(docs, rows):
 @pytest.mark.parametrize("name,end", [("byte_bpe_50k.json", 0), ("word_bpe_49k.json", 1)])
 def test_encoder_equals_the_tokenizer(name, end):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    texts = ["a  b", "a \nb\n\nc ", "  x", "it's HE'LL", "Straße ÀÉ İ Σας", "tab\t\n\nb", "", None, " \n", "a\x1cb c", "日本 12,5 _x_", "naïve, yes."]
+    texts = ["a  b", "a \nb\n\nc ", "  x", "it's HE'LL", "Straße ÀÉ İ Σας", "tab\t\n\nb", "", None, " \n", "a\x1cb c", "日本 12,5 _x_", "naïve, yes.",
+             "x² m³ a½", "\none.\nTwo###\nthree\n", "end'\n's $$$ a_b_ (c) d).", "word.\"", "ªb º µm"]
     ids, starts = Encoder(tokenizer_json(name), end)(texts)
     for i, text in enumerate(texts):
         assert ids[starts[i]:starts[i + 1]].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, end]
