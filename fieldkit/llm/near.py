@@ -3,10 +3,13 @@
 A text is a sequence of five-word runs, each labelled with how often it stood before. For
 every one of ``SKETCHES`` random orders, the ``PICKS`` smallest labelled runs are taken and
 written down in text order; texts that agree on such a pick share both content and order.
-Texts that share a pick are candidates, and a banded alignment of their word runs decides."""
+Texts that share a pick are candidates, and a banded alignment of their word runs decides.
+Large groups of candidates are compared with two leaders first; what these leave open is
+settled by the texts' rarest word runs, of which similar texts must share one."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +27,7 @@ SIMILARITY = 0.8
 SKETCHES = 20  # texts of similarity 0.8 agree on a pick with probability 0.8**3: 1 pair in a million shares none
 PICKS = 3
 PASSES = 2  # leaders that every group of candidates gets
+SIZE_STEP = 0.02  # texts are matched by classes of size, each so much wider than the one below
 COLUMNS = 1 << 16
 
 
@@ -132,6 +136,51 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int = WORDS, threshold:
         align, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= threshold)
 
 
+def labelled_runs(texts: DataFrame, words: int = WORDS) -> DataFrame:
+    """``doc_id`` and ``run``: every word run of each text, labelled with how often it stood before."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, starts = hasher(part["text"])
+                found = [runs(hashes[s:e], words) for s, e in zip(starts[:-1], starts[1:])]
+                text = np.repeat(np.arange(len(found)), [len(r) for r in found])
+                labelled = np.concatenate([mix(r + occurrences(r).astype(np.uint64)) for r in found])
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(text)), pa.array(labelled.view(np.int64))],
+                                                 ["doc_id", "run"])
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, run long")
+
+
+def rare_pairs(members: DataFrame, texts: DataFrame, words: int = WORDS, threshold: float = SIMILARITY) -> DataFrame:
+    """All pairs ``(a, b)`` of different ``root`` that can reach ``threshold``, and few others.
+
+    ``members`` has ``doc_id``, ``runs`` and ``root``. Two texts that must share m runs also share one of the
+    first ``runs - m + 1`` of each, when all texts put their runs in the same order. With the rarest first, runs
+    of a common template come last and bring no pairs, unless the template alone makes texts similar. As m
+    depends on both sizes, every class of partner sizes has its own keys."""
+    held = labelled_runs(texts_of(texts, members.select("doc_id")), words)
+    holders = held.groupBy("run").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    common = held.join(holders, "run").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("holders", "run"))).alias("common"))
+    step, size = math.log1p(SIZE_STEP), F.col("runs")
+    smallest = F.floor(F.log(size * threshold) / step - 1e-9).cast("int")
+    largest = F.floor(F.log(size / threshold) / step + 1e-9).cast("int")
+    needed = F.ceil(threshold / (1 + threshold) * (size + F.greatest(F.exp(F.col("other") * step), size * threshold)) - 1e-6)
+    reach = (F.size("common") + 1 - needed).cast("int")  # runs that no other text holds come first and need no key
+    keys = saved(common.join(members, "doc_id").select(
+        "*", F.floor(F.log(size) / step).cast("int").alias("own"), F.explode(F.sequence(smallest, largest)).alias("other")).where(
+        reach > 0).select("doc_id", "root", "own", "other", F.explode(F.slice("common", F.lit(1), reach)).alias("key")).select(
+        "doc_id", "root", "own", "other", "key.run"), "rare")
+    small = keys.where("own <= other").select(F.xxhash64("run", "own", "other").alias("key"), F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
+    large = keys.where("own >= other").select(F.xxhash64("run", "other", "own").alias("key"), F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
+    # roots meet before their members do, so that a large class makes no pairs within itself
+    met = small.select("key", "root_a").distinct().join(large.select("key", "root_b").distinct(), "key").where("root_a <> root_b")
+    return small.join(met, ["key", "root_a"]).join(large, ["key", "root_b"]).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = WORDS,
                 threshold: float = SIMILARITY) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` (smallest id of its class), ``kept``.
@@ -140,7 +189,8 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     are compared once. Of the texts that share a sketch value, the one with most such
     company leads, and the others are compared with it, so a group of any size needs as many
     comparisons as it has members. Members unlike their leader choose a second one, which is
-    compared with the whole group again. Texts under
+    compared with the whole group again. Where the others of a group are then still in several
+    classes, they are compared with all texts of other classes that share a rare run. Texts under
     ``words`` words, empty and null ones only join equal ones. Rows with a null id are left
     out; texts that share an id share its class."""
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
@@ -154,19 +204,28 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     places = members.select("doc_id", "runs", "weight", F.explode("places").alias("place"))
     texts = saved(texts_of(docs, members.select("doc_id")), "candidates")
 
-    left, links = places, None
+    left, links = places.withColumn("before", F.lit(None).cast(places.schema["doc_id"].dataType)), None
     for last in range(PASSES - 1, -1, -1):
-        heads = left.groupBy("place").agg(F.max(F.struct("weight", "doc_id", "runs")).alias("head"))
+        heads = left.groupBy("place").agg(F.max(F.struct("weight", "doc_id", "runs")).alias("head"), F.first("before").alias("before"))
         led = saved(places.join(heads, "place").where("doc_id <> head.doc_id").select(
             F.col("head.doc_id").alias("a"), F.col("head.runs").alias("runs_a"), F.col("doc_id").alias("b"),
-            "runs", "weight", "place"), "led")
+            "runs", "weight", "place", "before"), "led")
         alike = F.least("runs", "runs_a") >= threshold * F.greatest("runs", "runs_a")  # else they can't reach it
         found = saved(verified(led.where(alike).select("a", "b").distinct(), texts, words, threshold).select("a", "b"), "found")
         links = found if links is None else links.union(found)
         if last:
-            left = led.join(found, ["a", "b"], "left_anti").select(F.col("b").alias("doc_id"), "runs", "weight", "place")
+            left = led.join(found, ["a", "b"], "left_anti").select(
+                F.col("b").alias("doc_id"), "runs", "weight", "place", F.col("a").alias("before"))
+    roots = components(links)
+    others = saved(led.where("b <> before").select(F.col("b").alias("id"), "runs", "place").join(roots, "id", "left").select(
+        F.col("id").alias("doc_id"), "runs", "place", F.coalesce("root", "id").alias("root")), "others")
+    open_ = others.groupBy("place").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    unsettled = saved(others.join(open_, "place", "left_semi").select("doc_id", "runs", "root").distinct(), "unsettled")
+    pairs = saved(rare_pairs(unsettled, texts, words, threshold), "pairs")
+    found = saved(verified(pairs, texts, words, threshold).select("a", "b"), "found")
+    roots = components(roots.toDF("a", "b").union(found))
     known = everyone.select("doc_id", "digest").join(distinct.select("digest", F.col("doc_id").alias("first")), "digest")
-    known = known.join(components(links).withColumnRenamed("id", "first"), "first", "left")
+    known = known.join(roots.withColumnRenamed("id", "first"), "first", "left")
     class_id = F.coalesce("root", "first")
     return known.select("doc_id", class_id.alias("class_id"), (F.col("doc_id") == class_id).alias("kept"))
 

@@ -74,6 +74,18 @@ def test_near_copies_of_a_hub_find_each_other(spark):
     assert all(r.kept for r in got if r.doc_id >= 100)
 
 
+def test_near_copies_on_pages_with_a_large_template(spark):
+    template, texts = prose(20, 784), []
+    for i in range(40):  # 780 of 900 word runs are template; two pages share 802, a similarity of 0.804
+        shared = prose(1000 + i, 22)
+        pages = [f"{template} {shared} {prose(seed + i, 98)}" for seed in (2000, 3000)]
+        texts += [(4 * i + k, page) for k, page in enumerate(pages)]
+        if i % 2:  # each page also has a close copy of its own
+            texts += [(4 * i + 2 + k, page + " end") for k, page in enumerate(pages)]
+    got = near.near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 4 for i, _ in texts}
+
+
 def test_repeated_lines_match_brute_force(spark):
     pick = random.Random(3)
     bank = [prose(i, pick.randint(0, 9)) for i in range(6)]
