@@ -17,8 +17,10 @@ from fieldkit.sources.tables import load
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with a language; null texts and texts without a letter go."""
     languages = langid.identify(docs.select("doc_id", "text", "lang"))
-    rejected = saved(languages.where(F.col("lang_pred") == langid.UNKNOWN).select("doc_id"), "rejected")
-    return without(docs, rejected)
+    unknown = saved(languages.where(F.col("lang_pred") == langid.UNKNOWN).select("doc_id"), "rejected")
+    # without any label to learn from, every language is unknown, so only texts without a letter may go
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    return docs.where(lettered).union(without(docs.where(~lettered), unknown))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -263,6 +264,12 @@ def test_pipeline_on_odd_rows(spark, docs, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} >= {0, 4, 8, 10, 12, None}
 
 
+def test_documents_without_any_label_stay(spark, docs, rows):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "").collect()
+    assert sorted(str(r.doc_id) for r in kept) == sorted(str(r[0]) for r in rows if re.search("[a-z]", r[1] or ""))
+
+
 def test_word_runs_do_not_depend_on_the_batch():
     texts = ["One  two\nthree", "", "four ONE two three", None]
     words, at = WordHasher()(pa.array(texts))
