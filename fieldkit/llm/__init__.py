@@ -13,4 +13,7 @@ the query that applies it to the ``documents`` or ``pages`` table:
 * ``shards``      balanced shards by a minimax contiguous partition
 * ``sequences``   token sequences in Arrow files
 * ``packing``     best-fit packing of token pieces into training sequences
+* ``negatives``   hard negatives of embeddings, from disjoint slots of scores
+* ``infilling``   fill-in-the-middle texts, cut with compressed sets of line ends
+* ``chats``       formatted conversations from the best branches of reply trees
 """
