@@ -7,6 +7,8 @@ control strings are escaped, so a conversation can be read back exactly."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,21 +45,21 @@ def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     A branch runs from a message without a parent in the table to one without a reply. It ranks by the mean score of
     its messages, then by its last message's id. Messages that reply to themselves in a circle are on no branch."""
     one = messages.where("message_id is not null").groupBy(*MESSAGE).agg(F.min(F.struct("parent_id", "score")).alias("m"))
-    known = saved(one.select(*MESSAGE, F.col("m.parent_id").alias("up"), F.coalesce(F.col("m.score").cast("double"), F.lit(0.0)).alias("total"),
-                             F.lit(1).alias("place")), "replies")
-    replied = known.select("conv_id", F.col("up").alias("message_id"))
-    levels, open_ = [], known.where("up is not null").count()
-    while open_:
-        levels.append(known.select("conv_id", F.col("message_id").alias("node"), "up").where("up is not null"))
+    steps = [saved(one.select(*MESSAGE, F.col("m.parent_id").alias("up"), F.coalesce(F.col("m.score").cast("double"), F.lit(0.0)).alias("total"),
+                              F.lit(1).alias("place")), "replies")]
+    replied = steps[0].select("conv_id", F.col("up").alias("message_id"))
+    levels, before = [], None
+    # messages whose branch has reached its start stay in the table of that step and are not joined again
+    while (left := (open_ := steps[-1].where("up is not null")).count()) and left != before:  # every step ends a branch that has a start
+        levels.append(open_.select("conv_id", F.col("message_id").alias("node"), "up"))
+        known = reduce(DataFrame.union, [s.where("up is null") for s in steps], open_)
         above = known.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
                              F.col("place").alias("further"))
-        known = saved(known.join(above, ["conv_id", "up"], "left").select(
+        steps.append(saved(open_.join(above, ["conv_id", "up"], "left").select(
             *MESSAGE, F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("place") + F.coalesce("further", F.lit(0))).alias("place")), "replies")
-        before, open_ = open_, known.where("up is not null").count()
-        if open_ == before:  # every step ends at least one branch that has a start
-            break
-    ended = known.where("up is null")
+            (F.col("place") + F.coalesce("further", F.lit(0))).alias("place")), "replies"))
+        before = left
+    ended = reduce(DataFrame.union, [s.where("up is null") for s in steps])
     rank = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("place")), "message_id")
     nodes = (ended.join(replied, MESSAGE, "left_anti").withColumn("branch", F.row_number().over(rank)).where(F.col("branch") <= keep)
              .select("conv_id", F.col("message_id").alias("node"), "branch"))
