@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _EPOCH_NTZ = "timestamp_ntz'1970-01-01 00:00:00'"
 MICROS_PER_SECOND = 1_000_000
+CALENDAR_SECONDS = -62_135_596_800, 253_402_300_799  # years 1 to 9999 in UTC
 
 
 def _c(col: str | Column) -> Column:
@@ -38,6 +39,12 @@ def utc_date_from_seconds(seconds: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(_c(seconds) / F.lit(86400)).try_cast("int"))
 
 
+def instant_from_seconds(seconds: str | Column) -> Column:
+    """TIMESTAMP of whole epoch seconds; NULL outside the years 1 to 9999."""
+    c = _c(seconds)
+    return F.when(c.between(*CALENDAR_SECONDS), F.timestamp_seconds(c))
+
+
 def integer_text(col: str | Column) -> Column:
     """BIGINT value of text holding an optionally signed whole number, else NULL."""
     c = _c(col)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkit.functions.pvalues import t_two_sided_p
-from fieldkit.functions.temporal import (integer_text, is_weekday, iso_week, iso_year,
+from fieldkit.functions.temporal import (instant_from_seconds, integer_text, is_weekday, iso_week, iso_year,
                                          utc_date_from_seconds)
 from fieldkit.functions.text import rating, words
 from fieldkit.operators.groups import rows_at_group_max
@@ -310,7 +310,7 @@ def residuals_of(posts: DataFrame) -> DataFrame:
                     F.lit(0).alias("_one"))
     j = posts.withColumn("_one", F.lit(0)).join(F.broadcast(fit), on="_one", how="inner")
     fitted = F.col("_a") + F.col("_b") * F.col("x").cast("double")
-    return j.select("id", F.timestamp_seconds(F.col("x")).alias("created"), "rating",
+    return j.select("id", instant_from_seconds("x").alias("created"), "rating",
                     fitted.alias("fitted"), (F.col("rating") - fitted).alias("residual"))
 
 

@@ -65,3 +65,13 @@ def test_one_sided_tests_of_neighbours_in_the_ranking(spark):
     assert abs(got["a", "b", "greater"].t - t) < 1e-12 and abs(got["a", "b", "greater"].p_value - tail) < 1e-6
     assert abs(got["a", "b", "greater"].p_value + got["a", "b", "less"].p_value - 1) < 1e-12
     assert got["b", "c", "greater"].significant and not got["b", "c", "less"].significant
+
+
+def test_rating_posted_outside_the_calendar_keeps_its_residual(spark):
+    rows = [("a", forum.RATING_FORUM, "12/10", "1325376000"), ("b", forum.RATING_FORUM, "13/10", "1325462400"),
+            ("c", forum.RATING_FORUM, "11/10", "9000000000000000000")]  # made up
+    table = spark.createDataFrame(rows, "id string, subreddit string, body string, created_utc string")
+    got = {r.id: r for r in forum.rating_residuals(spark, {"forum_comments": table}).collect()}
+    assert got["c"].created is None and got["c"].residual is not None
+    assert got["a"].created is not None
+    assert forum.rating_residual_histogram(spark, {"forum_comments": table}).agg({"count": "sum"}).first()[0] == 3
