@@ -6,12 +6,13 @@ its windows, weighted by their bytes. The network is trained in NumPy on labelle
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldkit.llm.sampling import held_out, training_sample
 from fieldkit.llm.words import slices, utf8
@@ -21,6 +22,7 @@ WINDOW = 256
 WIDTHS = (2, 4)
 FILTERS = 16
 SAMPLE = 6000
+CHARACTERS = 4_000_000
 EPOCHS = 6
 UNKNOWN = "und"
 
@@ -122,17 +124,21 @@ def train(sample: list[tuple[str, str]]) -> ByteNetwork | None:
     return network.pairs()
 
 
-def identify(docs: DataFrame, learn_from: Column | None = None, label_column: str = "lang", sample: int = SAMPLE) -> DataFrame:
-    """One row per input row: ``doc_id``, ``lang_pred``, ``score`` (0 to 1).
+def has_letter(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
+def identify(docs: DataFrame, learn_from: Column | None = None, label_column: str = "lang", sample: int = SAMPLE,
+             keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row: ``doc_id``, ``lang_pred``, ``score`` (0 to 1), and the columns in ``keep`` as they are.
 
     ``docs`` has ``doc_id``, ``text`` and the labels; the network learns from at most ``sample`` labelled texts where
-    ``learn_from`` holds, 512 characters of each. Texts that are null or have no letter are ``und`` with score 0,
+    ``learn_from`` holds, whole texts of ``CHARACTERS`` in all. Texts that are null or have no letter are ``und`` with score 0,
     and so are all texts where there is nothing to learn from."""
     labelled = docs.where(F.lit(True) if learn_from is None else learn_from).select("doc_id", "text", F.col(label_column).alias("label"))
-    network = train(training_sample(labelled, sample, 2 * WINDOW))
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    network = train(training_sample(labelled, sample, CHARACTERS))
     if network is None:
-        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), *keep)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array([*network.labels, UNKNOWN])
@@ -142,14 +148,16 @@ def identify(docs: DataFrame, learn_from: Column | None = None, label_column: st
                 total = np.zeros((part.num_rows, len(network.labels) + 1))
                 total[:, -1] = 1e-12
                 np.add.at(total[:, :-1], text, network.predict(rows) * used[:, None])
+                total[~part["lettered"].to_numpy(zero_copy_only=False), :-1] = 0
                 best = total.argmax(axis=1)
                 score = total.max(axis=1) / total.sum(axis=1)
                 score[best == len(network.labels)] = 0
-                yield pa.RecordBatch.from_arrays([part["doc_id"], names.take(pa.array(best)), pa.array(score)],
-                                                 ["doc_id", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], names.take(pa.array(best)), pa.array(score), *(part[c] for c in keep)],
+                                                 ["doc_id", "lang_pred", "score", *keep])
 
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    return docs.select("doc_id", lettered.alias("text")).mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    read = docs.select(*dict.fromkeys(["doc_id", "text", *keep]), has_letter("text").alias("lettered"))
+    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), *(docs.schema[c] for c in keep)]
+    return read.mapInArrow(predict, T.StructType([docs.schema["doc_id"], *fields]))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldkit.llm.words import WordHasher, runs, slices
+from fieldkit.llm.scratch import saved
+from fieldkit.llm.words import BASE, WordHasher, runs, slices
 from fieldkit.sources.tables import load
 
 WORDS = 5
@@ -21,28 +22,64 @@ COVERAGE = 0.8
 BLOCK_BYTES = 16 << 20
 
 
+def longest_matches(item: np.ndarray, text: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(start in item, start in text, length)`` of the common runs of at least ``words`` that can't be made longer.
+
+    A match starts where the words before it differ, so a word that is repeated on both sides brings one
+    match for each way of shifting the repeats, not one for each pair of places. Lengths are found by halving, with
+    Karp-Rabin hashes of any run taken from sums over prefixes."""
+    a, b = runs(item, words), runs(text, words)
+    values, rank = np.unique(a, return_inverse=True)
+    at = np.searchsorted(values, b) if len(values) else np.zeros(0, np.int64)
+    j = np.flatnonzero(np.append(values, 0)[at] == b) if len(values) else at
+    j = j[at[j] < len(values)]
+    if not len(j):
+        return (np.zeros(0, np.int64),) * 3
+    known = np.unique(item)
+    width = len(known) + 2  # the word before: none, one of the item's, or another
+    place = np.searchsorted(known, text[j - 1])
+    before = np.where((j > 0) & (np.append(known, 0)[place] == text[j - 1]) & (place < len(known)), place + 1, width - 1)
+    keys = rank * width
+    keys[1:] += np.searchsorted(known, item[:len(a) - 1]) + 1
+    order = np.argsort(keys, kind="stable")
+    keys, own = keys[order], at[j] * width
+    edges = [np.searchsorted(keys, x, side) for x, side in ((own, "left"), (own + before, "left"), (own + before, "right"), (own + width, "left"))]
+    starts = []
+    for low, high in (edges[:2], edges[2:]):  # all places of the run but those after the same word
+        count = high - low
+        inside = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+        starts.append((order[np.repeat(low, count) + inside], np.repeat(j, count)))
+    i, j = (np.concatenate(x) for x in zip(*starts))
+
+    n = max(len(item), len(text)) + 1
+    powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(n, x, np.uint64))) for x in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x * powers[:len(x)])]) for x in (item, text)]
+    low, high = np.full(len(i), words), np.minimum(len(item) - i, len(text) - j)
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        same = (sums[0][i + middle] - sums[0][i]) * inverses[i] == (sums[1][j + middle] - sums[1][j]) * inverses[j]
+        low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+    return i, j, low
+
+
 def tiles(item: np.ndarray, text: np.ndarray, words: int = WORDS) -> list[tuple[int, int, int]]:
     """Greedy tiling of two word sequences: ``(start in item, start in text, length)``, longest first.
 
     ``item`` and ``text`` are word hashes. Ties go to the earliest place in the item, then in the text."""
-    a, b = runs(item, words), runs(text, words)
-    order = np.argsort(a, kind="stable")
-    low, high = np.searchsorted(a[order], b, "left"), np.searchsorted(a[order], b, "right")
-    j = np.repeat(np.arange(len(b)), high - low)
-    i = order[np.repeat(high - np.cumsum(high - low), high - low) + np.arange(len(j))]
+    i, j, n = longest_matches(item, text, words)
     found = []
     while len(i):
-        by = np.lexsort((i, j - i))
-        i, j = i[by], j[by]
-        new = np.ones(len(i), bool)
-        new[1:] = (np.diff(j - i) != 0) | (np.diff(i) != 1)
-        starts = np.flatnonzero(new)
-        lengths = np.diff(np.append(starts, len(i)))
-        best = min(range(len(starts)), key=lambda k: (-lengths[k], i[starts[k]], j[starts[k]]))
-        s, t, n = int(i[starts[best]]), int(j[starts[best]]), int(lengths[best]) + words - 1
-        found.append((s, t, n))
-        free = ((i + words <= s) | (i >= s + n)) & ((j + words <= t) | (j >= t + n))
-        i, j = i[free], j[free]
+        longest = np.flatnonzero(n == n.max())
+        best = longest[np.lexsort((j[longest], i[longest]))[0]]
+        s, t, m = int(i[best]), int(j[best]), int(n[best])
+        found.append((s, t, m))
+        # what the tile covers on either side is cut out of each match, which leaves up to three parts
+        first, second = np.minimum(s - i, t - j), np.maximum(s - i, t - j)
+        parts = [(np.zeros_like(n), first), (first + m, second), (second + m, n)]
+        parts = [(np.clip(start, 0, n), np.clip(end, 0, n)) for start, end in parts]
+        i, j, n = (np.concatenate(x) for x in zip(*((i + start, j + start, end - start) for start, end in parts)))
+        free = n >= words
+        i, j, n = i[free], j[free], n[free]
     return found
 
 
@@ -52,7 +89,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     ``doc_id``, ``item_id``, ``coverage`` and ``tiles`` (word positions ``item``, ``text`` and ``length``).
 
     Items under ``words`` words, null ones and null texts match nothing. The benchmark is sent to
-    the tasks in blocks of about ``BLOCK_BYTES``, each compared with all documents."""
+    the tasks in blocks of about ``BLOCK_BYTES``, one after the other, each compared with all documents."""
     items = benchmark.select(F.col(item_column).alias("item_id"), F.col("text")).where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
@@ -96,7 +133,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     result = None
     for b in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()  # bounded by the block size
-        part = compare([tuple(row) for row in block])
+        part = saved(compare([tuple(row) for row in block]), "leaks")
         result = part if result is None else result.union(part)
     return result
 

@@ -102,7 +102,7 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut from ``text_column``, and a last column
-    ``removed_lines``.
+    ``removed_lines`` (with underscores in front of the name where ``docs`` has such a column).
 
     Lines count as equal without spaces at their ends. The first copy of a run stays, in the
     order of ids and lines. Null texts and rows with a null id stay as they are; a text may end
@@ -110,17 +110,21 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     keyed = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     cut = saved(later_copies(keyed, min_words).groupBy(*DOC).agg(F.collect_set("pos").alias("__cut")), "cut")
     own = F.col(id_column), F.xxhash64(F.col(text_column))
+    removed = "removed_lines"
+    while removed in map(str.lower, docs.columns):
+        removed = f"_{removed}"
     # at most CELLS rows: texts without a cut are told apart where they are read, and not shuffled
     cell = F.pmod(F.xxhash64(*own), F.lit(CELLS)).cast("int")
     cells = F.broadcast(cut.select(F.pmod(F.xxhash64(*DOC), F.lit(CELLS)).cast("int").alias("__cell")).distinct())
     touched = docs.join(cells, cell == F.col("__cell"), "left_semi")
-    same = docs.join(cells, cell == F.col("__cell"), "left_anti").select("*", F.lit(0).alias("removed_lines"))
+    same = docs.join(cells, cell == F.col("__cell"), "left_anti").select("*", F.lit(0).alias(removed))
     cut = cut.withColumnsRenamed({"doc_id": "__id", "version": "__version"})
-    joined = touched.join(cut, (own[0] == F.col("__id")) & (own[1] == F.col("__version")), "left")
-    lines = F.split(F.col(text_column), "\n")
-    kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(F.col("__cut"), i)), "\n")
+    joined = touched.join(cut, (own[0] == F.col("__id")) & (own[1] == F.col("__version")), "left").withColumn(
+        "__lines", F.split(F.col(text_column), "\n"))
+    places = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__cut"))  # found by hashing
+    kept = F.array_join(F.transform(places, lambda i: F.get("__lines", i)), "\n")
     changed = joined.select(*[F.when(F.col("__cut").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_column else F.col(c)
-                              for c in docs.columns], F.when(F.col("__cut").isNull(), 0).otherwise(F.size("__cut")).alias("removed_lines"))
+                              for c in docs.columns], F.when(F.col("__cut").isNull(), 0).otherwise(F.size("__cut")).alias(removed))
     return same.union(changed)
 
 

@@ -53,18 +53,23 @@ def order_sketch(labelled: np.ndarray, seeds: np.ndarray, picks: int = PICKS) ->
 def aligned(a: np.ndarray, b: np.ndarray, band: int) -> int:
     """Length of the longest common subsequence of ``a`` and ``b`` whose matches lie at most
     ``band`` places off the diagonal: one bit per place in the band, moved along ``b``."""
-    places: dict[int, list[int]] = {}
-    for i, x in enumerate(a.tolist()):
-        places.setdefault(x, []).append(i)
     width = 2 * band + 1
     full = (1 << width) - 1
-    open_, found, low = full, 0, -band
+    ahead = a.tolist()
+    inside: dict[int, int] = {}  # for each value in the band, a bit at each of its places, counted from ``origin``
+    origin = -band
+    for i, x in enumerate(ahead[:band]):
+        inside[x] = inside.get(x, 0) | 1 << (i - origin)
+    open_, found = full, 0
     for j, y in enumerate(b.tolist()):
         low = j - band
-        match = 0
-        for i in places.get(y, ()):
-            if low <= i <= j + band:
-                match |= 1 << (i - low)
+        if j + band < len(ahead):
+            x = ahead[j + band]
+            inside[x] = inside.get(x, 0) | 1 << (j + band - origin)
+        if low - origin >= width:  # drop the places that the band has left
+            inside = {x: rest for x, bits in inside.items() if (rest := bits >> (low - origin))}
+            origin = low
+        match = inside.get(y, 0) >> (low - origin)
         if match:
             hit = open_ & match
             open_ = ((open_ + hit) | (open_ & ~match)) & full
@@ -123,11 +128,12 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int = WORDS, threshold:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            left, i = hasher(batch["text_a"])
-            right, j = hasher(batch["text_b"])
-            score = [similarity(runs(left[i[k]:i[k + 1]], words), runs(right[j[k]:j[k + 1]], words), threshold)
-                     for k in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(score, pa.float64())], ["a", "b", "similarity"])
+            for part in slices(batch, "text_a", "text_b"):
+                left, i = hasher(part["text_a"])
+                right, j = hasher(part["text_b"])
+                score = [similarity(runs(left[i[k]:i[k + 1]], words), runs(right[j[k]:j[k + 1]], words), threshold)
+                         for k in range(part.num_rows)]
+                yield pa.RecordBatch.from_arrays([part["a"], part["b"], pa.array(score, pa.float64())], ["a", "b", "similarity"])
 
     kind = pairs.schema["a"].dataType.simpleString()
     with_texts = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")

@@ -18,7 +18,7 @@ from fieldkit.llm.words import slices, utf8
 from fieldkit.sources.tables import load
 
 SAMPLE = 6000
-EXCERPT = 4000
+CHARACTERS = 12_000_000
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b" \t\r", b".,;:", b"!?", b"|", b"*#$%&",
          b"<>{}[]()=+~^@\\/_-", b"\"'`", bytes(range(128, 256))]
 
@@ -110,9 +110,9 @@ class LineField:
 def text_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``score`` (0 to 1), ``predicted`` (1 from 0.5 on).
 
-    ``labelled`` has ``text`` and ``label`` (0 or 1); at most ``sample`` rows are learned from, ``EXCERPT`` characters of each.
+    ``labelled`` has ``text`` and ``label`` (0 or 1); at most ``sample`` rows are learned from, whole texts of ``CHARACTERS`` in all.
     Null and empty texts score 0. Without labels all other texts score 0.5."""
-    known = [(text, label) for text, label in training_sample(labelled, sample, EXCERPT) if text and label in (0, 1)]
+    known = [(text, label) for text, label in training_sample(labelled, sample, CHARACTERS) if text and label in (0, 1)]
     kind = docs.schema["doc_id"].dataType.simpleString()
     field = LineField(Lines(pa.array([t for t, _ in known])), np.array([y for _, y in known])) if known else None
 

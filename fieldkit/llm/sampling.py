@@ -11,16 +11,20 @@ def held_out(id_column: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def training_sample(rows: DataFrame, limit: int, excerpt: int) -> list[tuple]:
-    """At most ``limit`` rows ``(text, label)``, chosen by a hash of the row, with ``excerpt`` characters from a
-    place in the text that the hash gives. For fitting models on the driver.
+def training_sample(rows: DataFrame, limit: int, characters: int) -> list[tuple]:
+    """At most ``limit`` rows ``(text, label)`` with whole texts of at most ``characters`` in all, for fitting models on
+    the driver. A hash of the row gives the order in which they are chosen; a text that no longer fits is passed over.
 
     ``rows`` has ``text``, ``label`` and, best, an id that tells copies of a text apart. A count sets which share
     of the hashes is looked at, so tasks send about twice ``limit`` rows in all, however many tasks there are."""
     rows = rows.where("label is not null")
     share = min(1.0, 2 * limit / max(1, rows.select("label").count()))
-    order = F.xxhash64(*rows.columns)
-    start = 1 + F.pmod(order, F.greatest(F.lit(1), F.char_length("text") - excerpt + 1)).cast("int")
-    picked = rows.where(F.col("text").isNotNull() & (F.pmod(order, F.lit(1 << 30)) <= int(share * (1 << 30)))).select(
-        order.alias("order"), F.substr("text", start, F.lit(excerpt)).alias("text"), "label")
-    return [(r.text, r.label) for r in picked.orderBy("order", "label").limit(limit).collect()]
+    rows = rows.where(F.col("text").isNotNull()).withColumn("order", F.xxhash64(*rows.columns))
+    rows = rows.where(F.pmod("order", F.lit(1 << 30)) <= int(share * (1 << 30)))
+    chosen, left = [], characters
+    for order, size in rows.select("order", F.char_length("text")).orderBy("order").limit(limit).collect():
+        if size <= left:
+            chosen.append(order)
+            left -= size
+    picked = rows.where(F.col("order").isin(chosen)).select("order", "text", "label")
+    return [(r.text, r.label) for r in picked.dropDuplicates(["order"]).orderBy("order").collect()]

@@ -225,6 +225,16 @@ def test_tiles_match_brute_force():
         assert sum(n for _, _, n in leaks.tiles(np.array(a, np.uint64), np.array(b, np.uint64), 3)) == want
 
 
+def test_repetitive_texts_take_seconds(spark):
+    """Work must not grow with the square of how often a word or line is repeated."""
+    same = np.full(100_000, 7, np.uint64)
+    assert leaks.tiles(same[:300], same) == [(0, 0, 300)]
+    assert near.similarity(same[:90_000], same) == 0.9
+    text = "\n".join(["ten words stand in this line and it is repeated"] * 20_000)
+    got = lines.drop_repeated_lines(spark.createDataFrame([(1, text, 3)], "doc_id long, text string, removed_lines int")).first()
+    assert (got.removed_lines, got._removed_lines) == (3, 19_999) and "\n" not in got.text
+
+
 def test_language_and_quality_on_held_out_rows(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     got = langid.document_languages(spark, sf001).where("held_out").join(truth, "doc_id").collect()
@@ -270,6 +280,16 @@ def test_documents_without_any_label_stay(spark, docs, rows):
     assert sorted(str(r.doc_id) for r in kept) == sorted(str(r[0]) for r in rows if re.search("[a-z]", r[1] or ""))
 
 
+def test_missing_languages_are_filled(spark, sf001):
+    truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    some = F.when(F.col("doc_id") % 3 > 0, F.col("lang"))
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("lang", some).withColumn("score", F.lit("own"))
+    kept = corpus_pipeline.known_language(spark, docs, sf001)
+    assert kept.columns == docs.columns
+    filled = [r for r in kept.collect() if r.doc_id % 3 == 0 and truth[r.doc_id]]
+    assert len(filled) > 300 and sum(r.lang == truth[r.doc_id] for r in filled) >= 0.95 * len(filled)
+
+
 def test_word_runs_do_not_depend_on_the_batch():
     texts = ["One  two\nthree", "", "four ONE two three", None]
     words, at = WordHasher()(pa.array(texts))
