@@ -15,12 +15,13 @@ from fieldkit.sources.tables import load
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents with a language; null texts and texts without a letter go."""
-    languages = langid.identify(docs.select("doc_id", "text", "lang"))
-    unknown = saved(languages.where(F.col("lang_pred") == langid.UNKNOWN).select("doc_id"), "rejected")
-    # without any label to learn from, every language is unknown, so only texts without a letter may go
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.where(lettered).union(without(docs.where(~lettered), unknown))
+    """Documents with a language; null texts and texts without a letter go. A missing ``lang`` is filled with the
+    predicted one, unless no document has a label to learn from."""
+    packed = docs.select("doc_id", "text", "lang", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+    read = langid.identify(packed, keep=["text", "lang", "others"]).where(langid.has_letter("text"))
+    predicted = F.when(F.col("lang_pred") != langid.UNKNOWN, F.col("lang_pred"))
+    new = {"text": F.col("text"), "lang": F.coalesce("lang", predicted).alias("lang")}
+    return read.select(*[new.get(c, F.col(f"others.`{c}`").alias(c)) for c in docs.columns])
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
