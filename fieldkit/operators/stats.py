@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldkit.functions.pvalues import f_upper_p, normal_two_sided_p, t_two_sided_p
+from fieldkit.operators.positions import totals_before
 from fieldkit.operators.quantiles import exact_quantiles
 
 
@@ -139,13 +140,14 @@ def levene_test(df: DataFrame, by: Sequence[str], sample: str, value: str,
 
 
 def mann_whitney(df: DataFrame, by: Sequence[str], sample: str, value: str,
-                 first, second, with_p: bool = True, min_size: int = 1) -> DataFrame:
+                 first, second, with_p: bool = True, min_size: int = 1, small_groups: bool = False) -> DataFrame:
     """Two-sided Mann-Whitney test; the statistic is U of sample ``first``. Without
     ``with_p`` the normal deviate ``_z`` is returned instead of the p-value. Samples
     smaller than ``min_size`` make the test undefined (NULL).
 
-    Ranks come from counts per distinct value: a window over each group's distinct values
-    (not its rows) accumulates counts into mid-ranks."""
+    Ranks come from counts per distinct value, accumulated over ranges of values, so that no task
+    holds a whole group. ``small_groups`` declares that each group has a known small bound on its
+    distinct values (for example one for each calendar day): then one window per group does it."""
     by = list(by)
     x = df.where(F.col(value).isNotNull() & F.col(sample).isin(first, second))
     if not by:
@@ -154,8 +156,11 @@ def mann_whitney(df: DataFrame, by: Sequence[str], sample: str, value: str,
         by_, drop = by, False
     counts = x.groupBy(*by_, value).agg(
         F.count("*").alias("_c"), F.sum(F.when(F.col(sample) == first, 1).otherwise(0)).alias("_c1"))
-    w = Window.partitionBy(*by_).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    if small_groups:
+        w = Window.partitionBy(*by_).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+        ranked = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
+    else:
+        ranked = totals_before(counts, by_, [F.col(value)], "_c", "_before")
     ranked = ranked.withColumn("_mid", F.col("_before") + (F.col("_c") + 1) / 2.0)
     agg = ranked.groupBy(*by_).agg(
         F.sum("_c1").alias("_n1"), (F.sum("_c") - F.sum("_c1")).alias("_n2"),

@@ -232,7 +232,7 @@ def weekend_tests(daily: DataFrame, by: list[str]) -> DataFrame:
                           F.lit(pv.F_UPPER).alias("kind"), d1.alias("a"), d2.alias("b")))
     # Mann-Whitney U of the weekday sample on raw counts
     mw = mann_whitney(long.where(F.col("variant") == "raw"), by, "day", "value", "weekday", "weekend",
-                      with_p=False, min_size=2)
+                      with_p=False, min_size=2, small_groups=True)
     rows.append(mw.select(*by, F.lit("raw").alias("variant"), F.lit("mannwhitney").alias("test"), "statistic",
                           F.lit(pv.NORMAL_TWO_SIDED).alias("kind"), F.col("_z").alias("a"),
                           F.lit(None).cast("double").alias("b")))

@@ -14,7 +14,7 @@ from fieldkit.functions.temporal import round_micros_half_even
 from fieldkit.operators.groups import rows_at_group_max
 from fieldkit.operators.histogram import auto_bin_histogram, fixed_bin_histogram
 from fieldkit.operators.nearest import nearest_on_sphere
-from fieldkit.operators.positions import positions
+from fieldkit.operators.positions import positions, totals_before
 from fieldkit.operators.quantiles import exact_quantiles
 from fieldkit.operators.stats import levene_test, mann_whitney, normality_test, t_test
 
@@ -148,13 +148,29 @@ def test_positions_are_a_permutation_in_order(spark):
     rng = np.random.default_rng(2)
     rows = [("hot", int(v)) for v in rng.integers(0, 4, 2000)] + [("cold", 7), ("cold", 7), ("cold", 1)]
     df = spark.createDataFrame(rows, "g string, v long")
-    got = positions(df, ["g"], "v", descending=True, salts=8).toPandas()
+    got = positions(df, ["g"], "v", descending=True).toPandas()
     for g, part in got.groupby("g"):
         part = part.sort_values("position")
         assert list(part["position"]) == list(range(len(part)))
         assert list(part["v"]) == sorted(part["v"], reverse=True)
 
 
+def test_totals_before_rows_of_large_groups(spark):
+    """Every range sees a part of a group only, whether its values differ or not."""
+    pick = np.random.default_rng(8)
+    rows = [(g, float(v), int(w)) for g, n in ((None, 900), ("a", 3000), ("b", 1)) for v, w in zip(pick.normal(size=n), pick.integers(0, 9, n))]
+    df = spark.createDataFrame(rows, "g string, v double, w long").repartition(6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = totals_before(df, ["g"], [F.col("v")], "w", "before").withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(got) == len(rows) and got[got.g == "a"].task.nunique() > 2
+    for _, part in got.groupby("g", dropna=False):
+        part = part.sort_values("v")
+        assert list(part.before) == [0, *part.w.cumsum()[:-1]]
+
+
 def test_nearest_on_sphere_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     probes = [(i, float(rng.uniform(-89, 89)), float(rng.uniform(-180, 180))) for i in range(60)]
