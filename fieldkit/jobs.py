@@ -229,9 +229,7 @@ def sensor_fusion(spark, in_dir, out_dir):
     tables = _walk_tables(spark, in_dir)
     best = materialize(tracks.sensor_fusion(spark, tables))
     best.write.csv(_out(out_dir, "offsets"), header=True)
-    joined = tracks.offset_scores(spark, tables).join(
-        best.select("track_id", F.round((F.col("best_offset") + 5) * 99 / 10).cast("int").alias("_j")), ["track_id", "_j"])
-    aligned = materialize(joined)
+    aligned = materialize(tracks.time_bucket_join_of(spark, tables, best))
     aligned.select("track_id", "bucket", "Bx", "By").orderBy("track_id", "bucket") \
         .write.partitionBy("track_id").csv(_out(out_dir, "compass"), header=True)
     pts = aligned.select("track_id", F.lit(0).alias("segment"),

@@ -115,10 +115,12 @@ def gps_buckets(points: DataFrame) -> DataFrame:
                   .groupBy("track_id", "bucket").agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon")))
 
 
-def time_bucket_join_of(spark: SparkSession, folder: str, offset: float = 0.0) -> DataFrame:
+def time_bucket_join_of(spark: SparkSession, folder: str, offsets: DataFrame | None = None) -> DataFrame:
+    """Bucket means of all devices. ``offsets`` has the phone's clock offset (``best_offset``) of each walk; without
+    it, offset 0 holds for all."""
     phone = phone_micros(spark, folder)
-    us = F.col("_base") + F.round((F.col("time") + F.lit(offset)) * MICROS_PER_SECOND).cast("long")
-    pb = (phone.withColumn("bucket", bucket_of(us)).groupBy("track_id", "bucket")
+    phone = phone.withColumn("best_offset", F.lit(0.0)) if offsets is None else phone.join(offsets.select("track_id", "best_offset"), "track_id")
+    pb = (phone.withColumn("bucket", phone_bucket(F.col("best_offset"))).groupBy("track_id", "bucket")
                .agg(F.avg("gFx").alias("gFx"), F.avg("Bx").alias("Bx"), F.avg("By").alias("By")))
     ab = accel_buckets(load(spark, folder, "accel_readings")).select("track_id", "bucket", "x")
     gb = gps_buckets(gpx_points(spark, folder))
@@ -128,7 +130,7 @@ def time_bucket_join_of(spark: SparkSession, folder: str, offset: float = 0.0) -
 
 def time_bucket_join(spark: SparkSession, folder: str) -> DataFrame:
     """GPS, accelerometer and phone means on shared 4-second buckets (offset 0)."""
-    return time_bucket_join_of(spark, folder, 0.0)
+    return time_bucket_join_of(spark, folder)
 
 
 EXACT = "decimal(38,15)"
@@ -140,28 +142,62 @@ def exact_mean(col: str) -> F.Column:
     return (F.sum(F.col(col).cast(EXACT)) / F.count(col)).cast("double")
 
 
-def offset_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score sum(gFx x) and bucket count of every (track, candidate offset) in one plan:
-    phone rows are expanded over the candidates and aggregated per bucket map-side before
-    the shuffle; accelerometer and GPS buckets are computed once and joined."""
-    phone = phone_micros(spark, folder).withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(OFFSET_COUNT - 1))))
-    us = F.col("_base") + F.round((F.col("time") + candidate_offset(F.col("_j"))) * MICROS_PER_SECOND).cast("long")
-    pb = (phone.withColumn("bucket", bucket_of(us)).groupBy("track_id", "_j", "bucket")
-               .agg(exact_mean("gFx").alias("gFx"), F.avg("Bx").alias("Bx"), F.avg("By").alias("By")))
-    accel = load(spark, folder, "accel_readings").withColumn("bucket", bucket_of(ts_micros("timestamp")))
-    ab = accel.groupBy("track_id", "bucket").agg(exact_mean("x").alias("x"))
-    gb = gps_buckets(gpx_points(spark, folder)).select("track_id", "bucket", "lat", "lon")
-    fixed = ab.join(gb, ["track_id", "bucket"])
-    return pb.join(fixed, ["track_id", "bucket"])
+def phone_bucket(offset) -> F.Column:
+    """Bucket of a phone reading if the phone's clock is ``offset`` seconds behind."""
+    return bucket_of(F.col("_base") + F.round((F.col("time") + offset) * MICROS_PER_SECOND).cast("long"))
+
+
+def offset_ranges(phone: DataFrame) -> DataFrame:
+    """Phone readings with each ``bucket`` that they can fall into, and the candidate offsets ``first`` to before
+    ``upto`` that put them there. Ten seconds of offsets reach three or four buckets."""
+    low, high = (ts_micros(phone_bucket(candidate_offset(F.lit(j)))) for j in (0, OFFSET_COUNT - 1))
+    reached = phone.withColumn("_us", F.explode(F.sequence(low, high, F.lit(BUCKET_MICROS).cast("long"))))
+
+    def first_in(bucket):
+        """The smallest candidate in ``bucket`` or a later one: near where its edge lies, give or take rounding."""
+        edge = (bucket - BUCKET_MICROS / 2 - F.col("_base")) / MICROS_PER_SECOND - F.col("time")
+        guess = F.ceil((edge + 5) * 99 / 10).cast("int")
+        there = [(guess + d, ts_micros(phone_bucket(candidate_offset(guess + d))) >= bucket) for d in (-1, 0)]
+        found = F.when(there[0][1], there[0][0]).when(there[1][1], there[1][0]).otherwise(guess + 1)
+        return F.greatest(F.lit(0), F.least(F.lit(OFFSET_COUNT), found))
+
+    return reached.withColumns({"bucket": F.timestamp_micros("_us"), "first": first_in(F.col("_us")),
+                                "upto": first_in(F.col("_us") + BUCKET_MICROS)}).drop("_us")
+
+
+def steps(df: DataFrame, by: list[str], first: F.Column, upto: F.Column, values: dict[str, F.Column]) -> DataFrame:
+    """Sums of ``values`` at every candidate offset, for rows that count from offset ``first`` to before ``upto``.
+
+    Each row adds at one end of its range and subtracts at the other. A result row holds from offset ``at`` to before
+    ``next``; there are at most as many as candidates for each ``by`` key."""
+    ends = F.explode(F.array(F.struct(first.alias("at"), F.lit(1).alias("sign")), F.struct(upto.alias("at"), F.lit(-1).alias("sign"))))
+    edges = df.select(*by, *[v.alias(c) for c, v in values.items()], ends.alias("end"))
+    signed = {c: F.when(F.col("end.sign") > 0, F.col(c)).otherwise(-F.col(c)) for c in values}
+    changes = edges.groupBy(*by, F.col("end.at").alias("at")).agg(*[F.sum(v).alias(c) for c, v in signed.items()])
+    in_order = Window.partitionBy(*by).orderBy("at")
+    upto_here = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return changes.select(*by, "at", F.lead("at", 1, OFFSET_COUNT).over(in_order).alias("next"),
+                          *[F.sum(c).over(upto_here).alias(c) for c in values]).where(F.col("at") < OFFSET_COUNT)
 
 
 def sensor_fusion_of(spark: SparkSession, folder: str) -> DataFrame:
-    joined = offset_scores(spark, folder)
+    """Best offset per walk by the score sum(gFx x) over the buckets that all devices share.
+
+    Bucket means, and with them the scores, only change at a few offsets, so readings and buckets
+    count as ranges of offsets and none is repeated for every candidate."""
+    accel = load(spark, folder, "accel_readings").withColumn("bucket", bucket_of(ts_micros("timestamp")))
+    ab = accel.groupBy("track_id", "bucket").agg(exact_mean("x").alias("x"))
+    fixed = ab.join(gps_buckets(gpx_points(spark, folder)).select("track_id", "bucket"), ["track_id", "bucket"])
+    phone = offset_ranges(phone_micros(spark, folder))
+    one = F.lit(1).cast("long")
+    sums = steps(phone, ["track_id", "bucket"], F.col("first"), F.col("upto"), {
+        "total": F.coalesce(F.col("gFx").cast(EXACT), F.lit(0).cast(EXACT)), "values": F.col("gFx").isNotNull().cast("long"), "rows": one})
+    means = sums.where("rows > 0").withColumn("gFx", F.try_divide("total", "values").cast("double")).join(fixed, ["track_id", "bucket"])
     # exact sums make candidates that join the same buckets tie exactly, whatever the
     # partitioning, so the smaller-offset rule decides between them
-    scores = joined.groupBy("track_id", "_j").agg(F.sum((F.col("gFx") * F.col("x")).cast(EXACT)).alias("score"),
-                                                  F.count("*").alias("n_buckets"))
-    best = scores.groupBy("track_id").agg(F.max(F.struct("score", (-F.col("_j")).alias("_nj"), "n_buckets")).alias("_b"))
+    product = F.coalesce((F.col("gFx") * F.col("x")).cast(EXACT), F.lit(0).cast(EXACT))
+    scores = steps(means, ["track_id"], F.col("at"), F.col("next"), {"score": product, "n_buckets": one}).where("n_buckets > 0")
+    best = scores.groupBy("track_id").agg(F.max(F.struct("score", (-F.col("at")).alias("_nj"), "n_buckets")).alias("_b"))
     return best.select("track_id", candidate_offset(-F.col("_b._nj")).alias("best_offset"),
                        F.col("_b.score").cast("double").alias("score"), F.col("_b.n_buckets").alias("n_buckets"))
 
