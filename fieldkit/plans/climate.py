@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkit.ml.clusters import kmeans_labels
-from fieldkit.ml.extra_trees import fit_extra_trees, predict_extra_trees
-from fieldkit.ml.forest import fit_random_forest, forest_predict
+from fieldkit.ml.forests import forest_votes, grow_forest
 from fieldkit.ml.knn import knn_predict, majority_vote
 from fieldkit.ml.labels import decode, label_codes
 from fieldkit.ml.naive_bayes import fit_gaussian_nb
@@ -97,15 +96,47 @@ def _coded(train: DataFrame):
     return codes, labels
 
 
+def _rows(df: DataFrame, *more) -> DataFrame:
+    """Station-years as the forests read them."""
+    return df.select(*KEY, *more, F.xxhash64(*KEY).alias("row"), F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("x"))
+
+
+def _to_grow(train: DataFrame, codes: DataFrame) -> DataFrame:
+    """Labelled rows for growing forests. Each row is work for hundreds of trees, so even few rows go to all cores."""
+    rows = _rows(train.join(F.broadcast(codes), "city_label"), "city_label", F.col("code").alias("y"))
+    return materialize(rows.repartition(train.sparkSession.sparkContext.defaultParallelism))
+
+
 def extra_trees_city(spark: SparkSession, folder: str, trees: int = FOREST_TREES) -> DataFrame:
     """Extra trees (200, bootstrap) on a 20% hold-out of labelled rows."""
-    data = _split(labelled(complete_rows(spark, folder)).withColumn("_rid", F.xxhash64(*KEY)))
+    data = _split(labelled(complete_rows(spark, folder)))
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
     codes, labels = _coded(train)
-    train = train.join(F.broadcast(codes), "city_label")
-    model = fit_extra_trees(train, FEATURES, "code", "_rid", len(labels), n_trees=trees, seed=SEED)
-    pred = predict_extra_trees(model, test, FEATURES, "_rid")
-    return test.join(pred, "_rid").select(*KEY, "city_label", decode(F.col("code"), labels).alias("predicted_city"))
+    train = _to_grow(train, codes)
+    model = grow_forest(train, len(labels), trees, SEED, random_thresholds=True)
+    return forest_votes(model, _rows(test, "city_label"), [*KEY, "city_label"]).select(
+        *KEY, "city_label", decode(F.col("code"), labels).alias("predicted_city"))
+
+
+def forest_out_of_bag(spark: SparkSession, folder: str, trees: int = FOREST_TREES) -> DataFrame:
+    """Out-of-bag predictions of the city classifier's two forests for every labelled station-year, current or archived.
+
+    Each row is judged by the trees whose sample lacks it, so no row has to be held out."""
+    data = archived_and_current(spark, folder)
+    codes, labels = _coded(data)
+    rows = _to_grow(data, codes)
+    out = []
+    for seed, (name, random_thresholds) in enumerate((("random_forest", False), ("extra_trees", True)), SEED):
+        model = grow_forest(rows, len(labels), trees, seed, random_thresholds)
+        out.append(forest_votes(model, rows, [*KEY, "city_label"], out_of_bag=True).select(
+            F.lit(name).alias("model"), *KEY, "city_label", "trees_out", decode(F.col("code"), labels).alias("predicted_city")))
+    return out[0].union(out[1])
+
+
+def out_of_bag_accuracy(predictions: DataFrame) -> DataFrame:
+    """Share of rows with a vote that each model gets right: ``model``, ``n``, ``accuracy``."""
+    return predictions.where("trees_out > 0").groupBy("model").agg(
+        F.count("*").alias("n"), F.avg((F.col("predicted_city") == F.col("city_label")).cast("double")).alias("accuracy"))
 
 
 def ensemble_predictions(rows: DataFrame, trees: int = FOREST_TREES) -> tuple[DataFrame, DataFrame]:
@@ -121,19 +152,16 @@ def ensemble_predictions(rows: DataFrame, trees: int = FOREST_TREES) -> tuple[Da
     train = scored.where("split = 'train'")
     targets = scored.where("split != 'train'")
     codes, labels = _coded(train)
-    train_c = train.join(F.broadcast(codes), "city_label").withColumn("code", F.col("code").cast("double"))
+    grown = _to_grow(train, codes)
     votes = []
-    rf = fit_random_forest(train_c, FEATURES, "code", trees=trees, seed=SEED)
-    # the forest votes with its own prediction (averaged tree probabilities)
-    votes.append(forest_predict(rf, targets, FEATURES, labels, hard_vote=False).select("_rid", "predicted"))
+    for seed, random_thresholds in enumerate((False, True), SEED):  # random forest, extra trees
+        model = grow_forest(grown, len(labels), trees, seed, random_thresholds)
+        votes.append(forest_votes(model, _rows(targets, "_rid"), ["_rid"]).select("_rid", decode(F.col("code"), labels).alias("predicted")))
     nb = fit_gaussian_nb(train, FEATURES, "city_label")
     votes.append(targets.select("_rid", nb.predict().alias("predicted")))
     k = max(1, len(labels) // 2)
     kp = knn_predict(train, targets, FEATURES, k, "_ord", "_ord", "city_label")
     votes.append(targets.select("_rid", "_ord").join(kp, "_ord").select("_rid", "predicted"))
-    et = fit_extra_trees(train_c, FEATURES, "code", "_rid", len(labels), n_trees=trees, seed=SEED)
-    votes.append(predict_extra_trees(et, targets, FEATURES, "_rid").select(
-        "_rid", decode(F.col("code"), labels).alias("predicted")))
     allv = votes[0]
     for v in votes[1:]:
         allv = allv.unionByName(v)

@@ -8,7 +8,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from fieldkit.ml.extra_trees import fit_extra_trees, predict_extra_trees
 from fieldkit.ml.knn import knn_predict
 from fieldkit.ml.naive_bayes import fit_gaussian_nb
 from fieldkit.ml.split import hash_split
@@ -69,20 +68,3 @@ def test_split_is_deterministic_and_near_fraction(spark):
     assert a == b
     assert abs(a / 2000 - 0.25) <= 3 * math.sqrt(0.25 * 0.75 / 2000)
     assert c.subtract(hash_split(df, 0.25, 1, ["rid"]).where("split = 'test'").select("rid")).count() > 0
-
-
-def test_extra_trees_learns_separable_classes(spark):
-    df, pdf = _blobs(spark, n=240, seed=11, dims=4)
-    codes = {"blue": 0, "green": 1, "red": 2}
-    coded = df.withColumn("code", F.create_map(*[F.lit(x) for kv in codes.items() for x in kv])[F.col("label")])
-    split = hash_split(coded, 0.25, 5, ["rid"])
-    train, test = split.where("split = 'train'"), split.where("split = 'test'")
-    feats = ["f0", "f1", "f2", "f3"]
-    model = fit_extra_trees(train, feats, "code", "rid", 3, n_trees=8, seed=3, max_depth=8)
-    pred = predict_extra_trees(model, test, feats, "rid").join(test.select("rid", "code").withColumnRenamed("code", "y"), "rid")
-    acc = pred.select(F.avg((F.col("code") == F.col("y")).cast("double"))).first()[0]
-    assert pred.count() == test.count()
-    assert acc >= 0.8
-    again = predict_extra_trees(fit_extra_trees(train, feats, "code", "rid", 3, n_trees=8, seed=3, max_depth=8),
-                                test, feats, "rid")
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, pred.select("rid", "code").collect()))
