@@ -5,8 +5,8 @@
   ``mapInPandas`` (the side data is broadcast once per executor).
 * :func:`map_filter`: a function returning a record or ``None`` per row; ``None`` drops
   the row.
-* :class:`FunctionTransformer`: a stateless column function as a ``pyspark.ml`` pipeline
-  stage.
+* :class:`FunctionTransformer`: a function of a column or a whole DataFrame as a ``pyspark.ml``
+  pipeline stage that is saved and loaded with its pipeline.
 
 Prefer native column expressions where they can say the same thing; these run Python in
 every task.
@@ -14,12 +14,15 @@ every task.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import keyword_only
+from pyspark import cloudpickle, keyword_only
 from pyspark.ml import Transformer
+from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -57,14 +60,24 @@ def map_filter(df: DataFrame, fn: Callable[[dict], dict | None], schema: StructT
     return df.mapInPandas(run, schema)
 
 
-class FunctionTransformer(Transformer, HasInputCol, HasOutputCol):
-    """Pipeline stage applying a column function: ``fn(Column) -> Column``."""
+class FunctionTransformer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage applying a function: ``fn(Column) -> Column`` from ``inputCol`` to ``outputCol``, or, without these,
+    ``fn(DataFrame) -> DataFrame``.
+
+    The function is saved with the stage. Loading a stage runs code from its file, so load only what you trust."""
+
+    function = Param(Params._dummy(), "function", "the pickled function, as base64 text", TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, fn: Callable[[Column], Column] | None = None, inputCol=None, outputCol=None):
+    def __init__(self, fn: Callable | None = None, inputCol: str | None = None, outputCol: str | None = None):
         super().__init__()
-        self._fn = fn
-        self._set(**{k: v for k, v in self._input_kwargs.items() if k != "fn"})
+        given = {k: v for k, v in self._input_kwargs.items() if k != "fn" and v is not None}
+        if fn is not None:
+            given["function"] = base64.b64encode(cloudpickle.dumps(fn)).decode()
+        self._set(**given)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn(self.getOutputCol(), self._fn(F.col(self.getInputCol())))
+        fn = cloudpickle.loads(base64.b64decode(self.getOrDefault(self.function)))
+        if not self.isSet(self.inputCol):
+            return fn(dataset)
+        return dataset.withColumn(self.getOutputCol(), fn(F.col(self.getInputCol())))

@@ -4,17 +4,19 @@ random forest, their accuracies and a scored LAB decision grid."""
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark import cloudpickle
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkit.functions.colour import lab_to_rgb, rgb_to_hsv, rgb_to_lab
+from fieldkit.functions.udf import FunctionTransformer
 from fieldkit.ml.forest import fit_random_forest, forest_predict
 from fieldkit.ml.knn import knn_predict
 from fieldkit.ml.labels import label_codes, sorted_labels
-from fieldkit.ml.naive_bayes import GaussianNBModel, fit_gaussian_nb
+from fieldkit.ml.naive_bayes import fit_gaussian_nb
 from fieldkit.ml.split import hash_split
 from fieldkit.session import materialize, scratch_path
 from fieldkit.sources.tables import load
@@ -190,37 +192,21 @@ def lab_features(df: DataFrame) -> DataFrame:
     return with_colour_features(df).select(*df.columns, *FEATURE_SETS["lab"])
 
 
-@dataclass
-class ColourModel:
-    """A feature function and a naive Bayes classifier on the columns that it adds, as one object."""
-
-    add_features: Callable[[DataFrame], DataFrame]
-    classifier: GaussianNBModel
-
-    @classmethod
-    def fit(cls, swatches: DataFrame, add_features: Callable[[DataFrame], DataFrame] = lab_features) -> ColourModel:
-        """Learn ``Label`` from every column that ``add_features`` adds to the swatches."""
-        rows = materialize(add_features(swatches))
-        return cls(add_features, fit_gaussian_nb(rows, [c for c in rows.columns if c not in swatches.columns], "Label"))
-
-    def predict(self, swatches: DataFrame) -> DataFrame:
-        """``swatches`` with ``predicted``."""
-        rows = materialize(self.add_features(swatches))
-        return rows.select(*swatches.columns, self.classifier.predict().alias("predicted"))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model, its feature function included, to a new folder ``path``."""
-        spark.createDataFrame([(cloudpickle.dumps(self),)], "model binary").coalesce(1).write.parquet(path)
-
-    @staticmethod
-    def load(spark: SparkSession, path: str) -> ColourModel:
-        """Read a saved model. This runs code from the file, so load only models you trust."""
-        return cloudpickle.loads(bytes(spark.read.parquet(path).first()["model"]))
+def fit_colour_model(swatches: DataFrame, add_features: Callable[[DataFrame], DataFrame] = lab_features) -> PipelineModel:
+    """Pipeline of a feature function and a Gaussian naive Bayes classifier on the columns that it adds. It learns
+    ``Label`` and adds ``predicted`` to any swatches; ``save`` and ``PipelineModel.load`` keep the function too."""
+    features = FunctionTransformer(fn=add_features)
+    added = [c for c in features.transform(swatches).columns if c not in swatches.columns]
+    names = StringIndexer(inputCol="Label", outputCol="_code", stringOrderType="alphabetAsc", handleInvalid="skip")
+    learner = NaiveBayes(modelType="gaussian", featuresCol="_features", labelCol="_code", predictionCol="_predicted")
+    stages = [features, names, VectorAssembler(inputCols=added, outputCol="_features"), learner]
+    features, names, vector, classifier = Pipeline(stages=stages).fit(swatches).stages
+    return PipelineModel([features, vector, classifier, IndexToString(inputCol="_predicted", outputCol="predicted", labels=names.labels)])
 
 
 def saved_colour_model(spark: SparkSession, folder: str) -> DataFrame:
     """Colour names by a model that was saved and loaded again."""
     rows = load(spark, folder, TABLE, ["R", "G", "B", "Label"])
     path = scratch_path(spark, "colour-model")
-    ColourModel.fit(rows).save(spark, path)
-    return ColourModel.load(spark, path).predict(rows)
+    fit_colour_model(rows).save(path)
+    return PipelineModel.load(path).transform(rows).select(*rows.columns, "predicted")
