@@ -1,74 +1,77 @@
 """Exact nearest-neighbour join on the sphere without pairing every row with every row.
 
-Points become 3-D unit vectors, so poles and the date line need no special cases. Space
-is cut into cubic cells of width ``w`` (in chord units). Each probe row is matched against
-the reference rows of its own and the 26 surrounding cells. If the best candidate lies
-within chord ``w``, no reference row outside those cells can be closer, and the match is
-final. Probes left without a final match move on to the next, wider cell size. The widest
-level spans the whole sphere, so every probe is resolved exactly. Each level's resolved
-rows are checkpointed, and the loop stops as soon as no probe is pending.
+Points become 3-D unit vectors, so poles and the date line need no special cases. The reference points lie in a
+cube that is split into eight cells again and again, but only where a cell holds more than ``CROWDED`` points. Probe
+rows go down these levels together: each keeps the cells that may hold its nearest point, because their
+boxes begin no further away than the box that surely has a point within reach ends. In the end a probe is compared
+with the points of a few small cells, however dense or remote the points are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldkit.functions.geo import haversine_m, unit_vector
 from fieldkit.session import materialize
 
-# Cell widths in chord units of the unit sphere (0.002 is about 13 km); the last one
-# exceeds the sphere's diameter.
-DEFAULT_LEVELS = (0.002, 0.008, 0.032, 0.128, 0.512, 4.0)
-_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+CROWDED = 32
+DEEPEST = 24  # cells are then less than a metre wide
+SMALL_LEVELS = 4  # with at most 8 ** 4 cells, which can be broadcast
+AXES = "xyz"
+ROUNDING = 1e-9
+
+
+def _points(df: DataFrame, key: str, lat: str, lon: str) -> DataFrame:
+    rows = df.select(F.col(key).alias("key"), F.col(lat).alias("lat"), F.col(lon).alias("lon")).where("lat is not null and lon is not null")
+    return rows.withColumns(dict(zip(AXES, unit_vector("lat", "lon"))))
 
 
-def _with_vectors(df: DataFrame, lat: str, lon: str, prefix: str) -> DataFrame:
-    x, y, z = unit_vector(lat, lon)
-    return df.withColumns({f"{prefix}x": x, f"{prefix}y": y, f"{prefix}z": z})
+def _cell(level: int) -> list[Column]:
+    last = (1 << level) - 1
+    return [F.least(F.floor((F.col(a) + 1) * 2.0 ** (level - 1)), F.lit(last)).alias(f"c{a}") for a in AXES]
+
+
+def _reach(farthest: bool) -> Column:
+    """Distance (as a chord) from a probe to the nearest or the farthest corner or side of a cell's box."""
+    parts = []
+    for a in AXES:
+        below, above = F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}")
+        parts.append(F.greatest(F.abs(below), F.abs(above)) if farthest else F.greatest(below, above, F.lit(0.0)))
+    return F.sqrt(sum(p * p for p in parts))
 
 
 def nearest_on_sphere(probe: DataFrame, probe_key: str, probe_lat: str, probe_lon: str,
-                      ref: DataFrame, ref_key: str, ref_lat: str, ref_lon: str,
-                      levels=DEFAULT_LEVELS) -> DataFrame:
+                      ref: DataFrame, ref_key: str, ref_lat: str, ref_lon: str, crowded: int = CROWDED) -> DataFrame:
     """For each probe row, the reference row at the smallest haversine distance; on an exact
     tie the smallest ``ref_key`` wins. Returns ``probe_key, ref_key, distance_m``.
 
     Probe keys must be unique; probes with NULL coordinates get no row."""
-    p = _with_vectors(probe.select(probe_key, probe_lat, probe_lon)
-                      .where(F.col(probe_lat).isNotNull() & F.col(probe_lon).isNotNull()),
-                      probe_lat, probe_lon, "_p")
-    r = _with_vectors(ref.select(F.col(ref_key).alias("_rk"), F.col(ref_lat).alias("_rlat"),
-                                 F.col(ref_lon).alias("_rlon"))
-                      .where(F.col("_rlat").isNotNull() & F.col("_rlon").isNotNull()),
-                      "_rlat", "_rlon", "_r")
-    pending = p
-    resolved = []
-    for i, w in enumerate(levels):
-        last = i == len(levels) - 1
-        cells = r.withColumns({"_cx": F.floor(F.col("_rx") / w), "_cy": F.floor(F.col("_ry") / w),
-                               "_cz": F.floor(F.col("_rz") / w)})
-        offs = F.array(*[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in _OFFSETS])
-        probes = pending.withColumn("_o", F.explode(offs)).withColumns({
-            "_cx": F.floor(F.col("_px") / w) + F.col("_o")[0],
-            "_cy": F.floor(F.col("_py") / w) + F.col("_o")[1],
-            "_cz": F.floor(F.col("_pz") / w) + F.col("_o")[2]}).drop("_o")
-        pairs = probes.join(cells, on=["_cx", "_cy", "_cz"], how="inner")
-        chord = F.sqrt(F.pow(F.col("_px") - F.col("_rx"), 2) + F.pow(F.col("_py") - F.col("_ry"), 2)
-                       + F.pow(F.col("_pz") - F.col("_rz"), 2))
-        pairs = pairs.withColumns({"_d": haversine_m(probe_lat, probe_lon, "_rlat", "_rlon"), "_chord": chord})
-        best = pairs.groupBy(probe_key).agg(F.min(F.struct("_d", "_rk", "_chord")).alias("_b"))
-        best = best.select(probe_key, F.col("_b._rk").alias(ref_key), F.col("_b._d").alias("distance_m"),
-                           F.col("_b._chord").alias("_chord"))
-        final = best if last else best.where(F.col("_chord") <= w * (1 - 1e-9))
-        done = materialize(final.drop("_chord"))
-        resolved.append(done)
-        if last:
-            break
-        pending = materialize(pending.join(done.select(probe_key), on=probe_key, how="left_anti"))
-        if pending.isEmpty():
+    # of points in one place, only the smallest key can win
+    left = materialize(_points(ref, ref_key, ref_lat, ref_lon).groupBy("lat", "lon", *AXES).agg(F.min("key").alias("ref")))
+    cell = [f"c{a}" for a in AXES]
+    searching = _points(probe, probe_key, probe_lat, probe_lon).withColumns({**{c: F.lit(0).cast("long") for c in cell}, "bound": F.lit(4.0)})
+    compared = []
+    for level in range(DEEPEST + 1):
+        here = left.select("*", *_cell(level))
+        boxes = here.groupBy(*cell).agg(F.count("*").alias("n"), *[f(a).alias(f"{side}_{a}") for a in AXES for side, f in (("low", F.min), ("high", F.max))])
+        boxes = materialize(boxes.withColumn("split", (F.col("n") > crowded) & F.lit(level < DEEPEST)))
+        near = boxes.select(*cell, "split", *[c for c in boxes.columns if c[:3] in ("low", "hig")])
+        if level:  # a cell's eight parts are found by the cell
+            near = near.select(*[F.floor(F.col(c) / 2).alias(f"up_{c}") for c in cell], *near.columns)
+            searching = searching.withColumnsRenamed({c: f"up_{c}" for c in cell})
+        near = F.broadcast(near) if level <= SMALL_LEVELS else near
+        on = [f"up_{c}" if level else c for c in cell]
+        found = searching.join(near, on).withColumn("bound", F.least("bound", F.min(_reach(True)).over(Window.partitionBy("key"))))
+        found = materialize(found.where(_reach(False) <= F.col("bound") + ROUNDING).select("key", "lat", "lon", *AXES, *cell, "bound", "split"))
+        points = here.join(boxes.where("not split").select(*cell), cell).select(*cell, "ref", F.col("lat").alias("ref_lat"), F.col("lon").alias("ref_lon"))
+        pairs = found.where("not split").join(points, cell).withColumn("distance", haversine_m("lat", "lon", "ref_lat", "ref_lon"))
+        compared.append(pairs.groupBy("key").agg(F.min(F.struct("distance", "ref")).alias("best")))
+        searching = found.where("split").drop("split")
+        if boxes.where("split").isEmpty():
             break
-    out = resolved[0]
-    for d in resolved[1:]:
-        out = out.unionByName(d)
-    return out
+        left = here.join(boxes.where("split").select(*cell), cell, "left_semi").drop(*cell)
+    best = reduce(DataFrame.union, compared).groupBy("key").agg(F.min("best").alias("best"))
+    return best.select(F.col("key").alias(probe_key), F.col("best.ref").alias(ref_key), F.col("best.distance").alias("distance_m"))

@@ -177,9 +177,13 @@ def test_nearest_on_sphere_matches_brute_force(spark):
     probes += [(100, 89.9, 10.0), (101, -0.1, 179.99), (102, None, 3.0)]
     refs = [(f"s{j:03d}", float(rng.uniform(-60, 60)), float(rng.uniform(-180, 180))) for j in range(25)]
     refs += [("s900", refs[0][1], refs[0][2])]  # exact tie with s000
+    refs += [(f"t{j}", 48.0 + j / 1e5, 11.0) for j in range(12)]  # a few metres apart
+    probes += [(200, 48.00003, 11.00001), (201, 50.0, 12.0)]
     p = spark.createDataFrame(probes, "id long, lat double, lon double")
     r = spark.createDataFrame(refs, "sid string, lat double, lon double")
-    got = nearest_on_sphere(p, "id", "lat", "lon", r, "sid", "lat", "lon").toPandas().set_index("id")
+    # one cell for all points, and cells that are split many times where points crowd
+    got, split = (nearest_on_sphere(p, "id", "lat", "lon", r, "sid", "lat", "lon", crowded).toPandas().set_index("id").sort_index() for crowded in (32, 2))
+    assert got.equals(split)
     radius = 6_367_000.0
 
     def hav(a, b):
