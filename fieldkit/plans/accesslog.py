@@ -129,6 +129,42 @@ FROM s GROUP BY hostname, session
 """
 
 
+def peak_visitors_of(visits: DataFrame) -> DataFrame:
+    """Most visits (``started, ended``) open at the same second of each UTC hour, and the earliest such second.
+
+    Starts and ends are added up per second before they meet, so an hour has at most 3,600 rows however busy it is."""
+    hour = 3600
+    first, last = F.unix_seconds("started"), F.unix_seconds("ended")
+    touched = visits.select(first.alias("first"), last.alias("last"), F.explode(F.sequence(
+        F.floor(first / hour), F.floor(last / hour))).alias("hour"))
+    change = F.explode(F.array(
+        F.struct(F.greatest("first", F.col("hour") * hour).alias("second"), F.lit(1).alias("open"), F.lit(1).alias("visits")),
+        F.struct((F.col("last") + 1).alias("second"), F.lit(-1).alias("open"), F.lit(0).alias("visits"))))
+    changes = touched.select("hour", change.alias("c")).where(F.col("c.second") < (F.col("hour") + 1) * hour).groupBy(
+        "hour", "c.second").agg(F.sum("c.open").alias("open"), F.sum("c.visits").alias("visits"))
+    so_far = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    peaks = changes.withColumn("open", F.sum("open").over(so_far)).groupBy("hour").agg(
+        F.sum("visits").alias("visits"), F.max(F.struct("open", (-F.col("second")).alias("at"))).alias("top"))
+    return peaks.select(F.timestamp_seconds(F.col("hour") * hour).alias("hour"), "visits", F.col("top.open").alias("peak"),
+                        F.timestamp_seconds(-F.col("top.at")).alias("peak_at"))
+
+
+def peak_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest number of visits open at once in each hour, for planning the server's capacity."""
+    return peak_visitors_of(visitor_sessions(spark, folder))
+
+
+PEAK_VISITORS_SQL = "WITH v AS (" + VISITOR_SESSIONS_SQL + """),
+s AS (SELECT epoch(started)::BIGINT AS first, epoch(ended)::BIGINT AS last FROM v),
+h AS (SELECT *, unnest(range(first // 3600, last // 3600 + 1)) AS hour FROM s),
+t AS (SELECT hour, unnest(range(greatest(first, hour * 3600), least(last, hour * 3600 + 3599) + 1)) AS second FROM h),
+o AS (SELECT hour, second, COUNT(*) AS open FROM t GROUP BY ALL),
+n AS (SELECT hour, COUNT(*)::BIGINT AS visits FROM h GROUP BY hour)
+SELECT to_timestamp(hour * 3600) AS hour, visits, open::BIGINT AS peak, to_timestamp(second) AS peak_at
+FROM o JOIN n USING (hour) QUALIFY row_number() OVER (PARTITION BY hour ORDER BY open DESC, second) = 1
+"""
+
+
 # ---------------------------------------------------------------- traffic by content
 
 REQUEST = re.compile(r'\S+ - - \[\S+ [+-]\d+\] "[A-Z]+ (\S+) HTTP/\d\.\d" \d+ (\d+)', re.ASCII)

@@ -1,10 +1,11 @@
-"""Forums as communities: reply threads and the words that set a forum apart."""
+"""Forums as communities: reply threads, the words that set a forum apart, and how long authors stay."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldkit.functions.temporal import CALENDAR_SECONDS, integer_text, utc_date_from_seconds
 from fieldkit.functions.text import words
 from fieldkit.operators.upsert import latest
 from fieldkit.plans.forum import comments
@@ -12,6 +13,7 @@ from fieldkit.session import materialize
 
 REPLY_PREFIX = "t1_"  # parent ids of replies to comments; others name posts
 KEYWORDS = 10
+NO_AUTHOR = "[deleted]"
 
 
 def roots(nodes: DataFrame) -> DataFrame:
@@ -92,3 +94,35 @@ s AS (SELECT *, round(count * ln((SELECT COUNT(DISTINCT subreddit) FROM k)::DOUB
 SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY score DESC, word)::INTEGER AS rank, word, count, forums, score
 FROM s WHERE score > 0 QUALIFY rank <= 10
 """
+
+
+def author_retention_of(rows: DataFrame) -> DataFrame:
+    """Authors (``author, created_utc``) by the month of their first comment and the months in which they still comment.
+
+    Each author's comments shrink to one row per month before they are shuffled, so busy authors are no heavier than others."""
+    seconds = integer_text("created_utc")
+    written = rows.where(F.col("author").isNotNull() & (F.col("author") != NO_AUTHOR) & seconds.between(*CALENDAR_SECONDS))
+    active = written.select("author", F.trunc(utc_date_from_seconds(seconds), "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("author"))
+    months = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = active.withColumn("cohort", first).groupBy("cohort", months.cast("int").alias("months_since")).agg(
+        F.count("*").alias("active_authors"))
+    # every author is active in the first month, so its count is the cohort's size; the table has a row per pair of months
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_authors"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("active_authors") / F.col("cohort_size"))
+
+
+def author_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new authors that still comments in each later month."""
+    return author_retention_of(comments(spark, folder, "author", "created_utc"))
+
+
+AUTHOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT author, date_trunc('month', make_timestamp(TRY_CAST(created_utc AS BIGINT) * 1000000))::DATE AS month
+           FROM forum_comments WHERE author <> '[deleted]' AND regexp_full_match(created_utc, '[+-]?[0-9]+')
+             AND TRY_CAST(created_utc AS BIGINT) BETWEEN -62135596800 AND 253402300799),
+c AS (SELECT *, MIN(month) OVER (PARTITION BY author) AS cohort FROM a),
+n AS (SELECT cohort, date_diff('month', cohort, month)::INTEGER AS months_since, COUNT(*)::BIGINT AS active_authors FROM c GROUP BY ALL)
+SELECT n.*, f.active_authors AS cohort_size, n.active_authors / f.active_authors AS share
+FROM n JOIN n f ON n.cohort = f.cohort AND f.months_since = 0
+"""

@@ -50,6 +50,8 @@ CASES = [
     (rejected.quarantined_lines, rejected.QUARANTINED_LINES_SQL),
     (community.comment_threads, community.COMMENT_THREADS_SQL),
     (community.forum_keywords, community.FORUM_KEYWORDS_SQL),
+    (community.author_retention, community.AUTHOR_RETENTION_SQL),
+    (accesslog.peak_visitors, accesslog.PEAK_VISITORS_SQL),
 ]
 
 
