@@ -201,6 +201,16 @@ def city_classifier(spark, obs_dir, stations_json, out_dir):
         _out(out_dir, "predictions"), header=True)
 
 
+def forest_out_of_bag(spark, obs_dir, stations_json, archive, out_dir):
+    """Out-of-bag predictions of the city classifier's two forests and each one's accuracy.
+
+    ``archive`` is a Parquet table of monthly climates of closed stations (station, year, city_label and features)."""
+    t = _weather_tables(spark, obs_dir, stations_json) | {"climate_years": spark.read.parquet(archive)}
+    found = materialize(climate.forest_out_of_bag(spark, t))
+    climate.out_of_bag_accuracy(found).write.csv(_out(out_dir, "accuracy"), header=True)
+    found.write.csv(_out(out_dir, "predictions"), header=True)
+
+
 def colour_models(spark, in_csv, out_dir):
     """Hold-out accuracy of every colour model, printed and written as CSV."""
     tables = {colour.TABLE: spark.read.csv(in_csv, header=True, inferSchema=True)}
@@ -288,6 +298,7 @@ JOBS = {
     "city-climate": (city_climate, ["stations", "cities", "output"]),
     "precipitation-report": (precipitation_report, ["observations", "stations", "output"]),
     "city-classifier": (city_classifier, ["observations", "stations", "output"]),
+    "forest-out-of-bag": (forest_out_of_bag, ["observations", "stations", "archive", "output"]),
     "colour-models": (colour_models, ["input", "output"]),
     "sensor-fusion": (sensor_fusion, ["input", "output"]),
     "track-cleanup": (track_cleanup, ["input", "output"]),
