@@ -15,7 +15,7 @@ from fieldkit.functions.colour import lab_to_rgb, rgb_to_hsv, rgb_to_lab
 from fieldkit.functions.udf import FunctionTransformer
 from fieldkit.ml.forest import fit_random_forest, forest_predict
 from fieldkit.ml.knn import knn_predict
-from fieldkit.ml.labels import label_codes, sorted_labels
+from fieldkit.ml.labels import label_codes
 from fieldkit.ml.naive_bayes import fit_gaussian_nb
 from fieldkit.ml.split import hash_split
 from fieldkit.session import materialize, scratch_path

@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from fieldkit.ml.knn import knn_predict
 from fieldkit.ml.naive_bayes import fit_gaussian_nb
