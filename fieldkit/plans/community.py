@@ -1,8 +1,8 @@
-"""Forums as communities: reply threads, the words that set a forum apart, and how long authors stay."""
+"""Forums as communities: reply threads, the words that set a forum apart, forums alike, and how long authors stay."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldkit.functions.temporal import CALENDAR_SECONDS, integer_text, utc_date_from_seconds
@@ -14,6 +14,8 @@ from fieldkit.session import materialize
 REPLY_PREFIX = "t1_"  # parent ids of replies to comments; others name posts
 KEYWORDS = 10
 NO_AUTHOR = "[deleted]"
+RELATED = 10
+BUSY_FORUMS = 200  # an author of comments in more forums counts as busy
 
 
 def roots(nodes: DataFrame) -> DataFrame:
@@ -126,3 +128,57 @@ n AS (SELECT cohort, date_diff('month', cohort, month)::INTEGER AS months_since,
 SELECT n.*, f.active_authors AS cohort_size, n.active_authors / f.active_authors AS share
 FROM n JOIN n f ON n.cohort = f.cohort AND f.months_since = 0
 """
+
+
+def related_forums_of(rows: DataFrame, top: int = RELATED, busy: int = BUSY_FORUMS) -> DataFrame:
+    """The ``top`` other forums most alike by shared authors, for each forum of ``rows`` (``subreddit, author``).
+
+    Pairs of forums are counted through authors of at most ``busy`` forums, so a row makes at most ``busy`` pairs.
+    Busier authors, such as bots, would pair most forums. Their share of a pair is read off the two forums'
+    sets of busy authors. Of forums that have only busy authors in common with a forum, those with equally many
+    in common rank by size and name: the first ``top`` are enough, and forums with the same set share them."""
+    written = rows.where(F.col("author").isNotNull() & (F.col("author") != NO_AUTHOR)).select("subreddit", "author").distinct()
+    written = materialize(written)
+    member = written.join(written.groupBy("author").agg(F.count("*").alias("forums")), "author")
+    is_busy = F.col("forums") > busy
+    forums = materialize(member.groupBy("subreddit").agg(
+        F.count("*").alias("authors"), F.sort_array(F.collect_list(F.when(is_busy, F.col("author")))).alias("busy")))
+
+    usual = member.where(~is_busy).select("author", "subreddit")
+    pairs = usual.join(usual.toDF("author", "related"), "author").where("subreddit <> related").groupBy("subreddit", "related").agg(
+        F.count("*").alias("usual"))
+
+    def first(*by: str) -> Column:  # one more than asked for, as a forum may meet itself
+        return F.row_number().over(Window.partitionBy(*by).orderBy("authors", "related")) <= top + 1
+
+    named = forums.where(F.size("busy") > 0).withColumnRenamed("subreddit", "related")
+    smallest = named.withColumn("first", first("busy")).where("first").select(F.col("busy").alias("other"), "related", "authors")
+    sets = named.select("busy").distinct().select("busy", F.explode("busy").alias("author"))
+    common = sets.join(sets.toDF("other", "author"), "author").groupBy("busy", "other").agg(F.count("*").alias("common"))
+    best = common.join(smallest, "other").withColumn("first", first("busy", "common")).where("first").select("busy", "related")
+    by_busy = forums.join(best, "busy").where("subreddit <> related").select("subreddit", "related", F.lit(0).cast("bigint").alias("usual"))
+
+    found = pairs.union(by_busy).groupBy("subreddit", "related").agg(F.sum("usual").alias("usual"))
+    found = found.join(forums, "subreddit").join(forums.toDF("related", "other_authors", "other_busy"), "related")
+    found = found.withColumn("shared", F.col("usual") + F.size(F.array_intersect("busy", "other_busy")))
+    found = found.withColumn("similarity", F.col("shared") / (F.col("authors") + F.col("other_authors") - F.col("shared")))
+    order = Window.partitionBy("subreddit").orderBy(F.desc("similarity"), "related")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        "subreddit", "rank", "related", "shared", "similarity")
+
+
+def related_forums(spark: SparkSession, folder: str) -> DataFrame:
+    """For each forum, the ten other forums most alike by shared authors."""
+    return related_forums_of(comments(spark, folder, "subreddit", "author"))
+
+
+RELATED_FORUMS_SQL = """
+WITH m AS (SELECT DISTINCT subreddit, author FROM forum_comments WHERE author <> '[deleted]'),
+n AS (SELECT subreddit, COUNT(*) AS authors FROM m GROUP BY subreddit),
+p AS (SELECT a.subreddit, b.subreddit AS related, COUNT(*)::BIGINT AS shared
+      FROM m a JOIN m b ON a.author = b.author AND a.subreddit <> b.subreddit GROUP BY ALL),
+s AS (SELECT p.*, shared / (a.authors + b.authors - shared) AS similarity
+      FROM p JOIN n a ON a.subreddit = p.subreddit JOIN n b ON b.subreddit = p.related)
+SELECT subreddit, row_number() OVER (PARTITION BY subreddit ORDER BY similarity DESC, related)::INTEGER AS rank, related, shared, similarity
+FROM s QUALIFY rank <= 10
+"""

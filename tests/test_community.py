@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -77,3 +79,21 @@ def test_clusters_of_few_and_no_rows(spark):
     got = {(r.a, r.b): r.cluster for r in kmeans_labels(rows, ["a", "b"]).collect()}
     assert got == {(1.0, 1.0): 0, (1.0, 2.0): 1, (3.0, 1.0): 2}
     assert kmeans_labels(rows.limit(0), ["a", "b"]).count() == 0
+
+
+def test_related_forums_with_busy_authors(spark):
+    """Few forums are enough to be busy here, so most pairs come from sets of busy authors."""
+    pick = random.Random(8)
+    rows = [(f"f{pick.randint(0, 39)}", f"a{int(pick.paretovariate(0.6)) % 60}") for _ in range(500)]
+    rows += [(f"f{i}", "bot") for i in range(0, 60, 2)] + [("f1", None), ("f2", "[deleted]"), ("alone", "hermit")]
+    authors: dict[str, set] = {}
+    for forum, author in rows:
+        if author not in (None, "[deleted]"):
+            authors.setdefault(forum, set()).add(author)
+    want = set()
+    for a in authors:
+        alike = sorted((-len(authors[a] & authors[b]) / len(authors[a] | authors[b]), b) for b in authors if b != a and authors[a] & authors[b])
+        want |= {(a, i + 1, b, len(authors[a] & authors[b]), -s) for i, (s, b) in enumerate(alike[:3])}
+    table = spark.createDataFrame(rows, "subreddit string, author string")
+    for busy in (0, 3, 25, 1000):
+        assert {tuple(r) for r in community.related_forums_of(table, 3, busy).collect()} == want

@@ -51,6 +51,7 @@ CASES = [
     (community.comment_threads, community.COMMENT_THREADS_SQL),
     (community.forum_keywords, community.FORUM_KEYWORDS_SQL),
     (community.author_retention, community.AUTHOR_RETENTION_SQL),
+    (community.related_forums, community.RELATED_FORUMS_SQL),
     (accesslog.peak_visitors, accesslog.PEAK_VISITORS_SQL),
 ]
 
