@@ -72,6 +72,19 @@ def month_key(yyyymmdd: str | Column) -> Column:
     return F.concat(F.substring(c, 1, 4), F.lit("-"), F.substring(c, 5, 2))
 
 
+def calendar_date(yyyymmdd: str | Column) -> Column:
+    """DATE of 'yyyyMMdd' text; NULL where the calendar has no such day."""
+    c = _c(yyyymmdd)
+    parts = F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
+    return F.when(c.rlike(r"^[0-9]{8}\z"), parts.try_cast("date"))
+
+
+def leap_year_day(date: str | Column) -> Column:
+    """Place of a date's month and day in a leap year, 1 to 366, so that 1 March is always 61."""
+    c = _c(date)
+    return F.dayofyear(F.make_date(F.lit(2000), F.month(c), F.dayofmonth(c)))
+
+
 def round_micros_half_even(micros: str | Column, step_micros: int) -> Column:
     """Round epoch microseconds to the nearest multiple of ``step_micros``, halves to even.
 

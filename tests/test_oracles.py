@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same
-from fieldkit.plans import accesslog, climate, colour, community, forum, metrics, pagecounts, rejected, search, tracks, weather
+from fieldkit.plans import accesslog, climate, colour, community, forum, metrics, pagecounts, rejected, search, tracks, warmth, weather
 
 CASES = [
     (forum.group_averages, forum.GROUP_AVERAGES_SQL),
@@ -52,6 +52,7 @@ CASES = [
     (community.forum_keywords, community.FORUM_KEYWORDS_SQL),
     (community.author_retention, community.AUTHOR_RETENTION_SQL),
     (community.related_forums, community.RELATED_FORUMS_SQL),
+    (warmth.warm_spells, warmth.WARM_SPELLS_SQL),
     (accesslog.peak_visitors, accesslog.PEAK_VISITORS_SQL),
 ]
 
