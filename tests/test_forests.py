@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fieldkit.ml.forests import GRID, forest_votes, grow_forest
+from fieldkit.ml import forests
+from fieldkit.ml.forests import GRID, forest_predictions, forest_votes, grow_forest
 from fieldkit.plans import climate
 
 SCHEMA = "row long, y int, x array<double>"
@@ -106,3 +107,27 @@ def test_cities_from_climates(spark, monkeypatch):
     for part, least in ((held, 30), (unlabelled, 64)):
         part = part.collect()
         assert len(part) >= least and np.mean([truth[r.station, r.year] == r.predicted_city for r in part]) > 0.9
+
+
+@pytest.mark.parametrize("cell_rows", [100, 1000])
+def test_predictions_without_holding_the_forest(spark, rows, cell_rows):
+    """Votes, also out of bag, wherever a task takes over; repeated rows get one row each."""
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3).localCheckpoint()
+    held = grow_forest(df, CLASSES, TREES, 3)
+    counted = {r.row: r.trees_out for r in forest_votes(held, df, ["row"], out_of_bag=True).collect()}
+    got = forest_predictions(df, df.union(df), ["row", "y"], CLASSES, TREES, 3, out_of_bag=True, cell_rows=cell_rows).collect()
+    assert len(got) == 2 * len(rows) and all(r.trees_out == counted[r.row] and (r.code is None) == (r.trees_out == 0) for r in got)
+    assert np.mean([r.code == r.y for r in got]) > 0.7
+    few = df.where("row < 300000")  # more rows to predict than to learn from
+    got = [forest_predictions(few.repartition(n), df, ["row", "y"], CLASSES, TREES, 3, cell_rows=cell_rows).collect() for n in (1, 4)]
+    assert sorted(got[0]) == sorted(got[1]) and {r.trees_out for r in got[0]} == {TREES} and len(got[0]) == len(rows)
+    assert np.mean([r.code == r.y for r in got[0]]) > 0.6
+
+
+def test_no_process_holds_a_forest_of_many_rows(spark, rows, monkeypatch):
+    """Nodes that reach the driver depend on the size of cells, not on the number of rows."""
+    grown = []
+    monkeypatch.setattr(forests, "grow_forest", lambda *a, **k: grown.append(grow_forest(*a, **k)) or grown[-1])
+    df = spark.createDataFrame(rows, SCHEMA).localCheckpoint()
+    forest_predictions(df, df, ["row"], CLASSES, TREES, 3, cell_rows=1000).collect()
+    assert sum(len(ids) for ids, *_ in grown[0].levels) == TREES
