@@ -134,15 +134,18 @@ def related_forums_of(rows: DataFrame, top: int = RELATED, busy: int = BUSY_FORU
     """The ``top`` other forums most alike by shared authors, for each forum of ``rows`` (``subreddit, author``).
 
     Pairs of forums are counted through authors of at most ``busy`` forums, so a row makes at most ``busy`` pairs.
-    Busier authors, such as bots, would pair most forums. Their share of a pair is read off the two forums'
-    sets of busy authors. Of forums that have only busy authors in common with a forum, those with equally many
+    Busier authors, such as bots, would pair most forums. They are counted once for each pair of different sets of
+    busy authors, and a set is known by its size and two hashes, so no row holds its authors. Of forums that have only busy authors in common with a forum, those with equally many
     in common rank by size and name: the first ``top`` are enough, and forums with the same set share them."""
     written = rows.where(F.col("author").isNotNull() & (F.col("author") != NO_AUTHOR)).select("subreddit", "author").distinct()
     written = materialize(written)
     member = written.join(written.groupBy("author").agg(F.count("*").alias("forums")), "author")
     is_busy = F.col("forums") > busy
+    busy_author = F.when(is_busy, F.col("author"))
+    hashes = [F.bit_xor(F.when(is_busy, F.xxhash64(F.lit(seed), "author"))) for seed in (1, 2)]
     forums = materialize(member.groupBy("subreddit").agg(
-        F.count("*").alias("authors"), F.sort_array(F.collect_list(F.when(is_busy, F.col("author")))).alias("busy")))
+        F.count("*").alias("authors"), F.concat_ws(" ", F.count(busy_author), *hashes).alias("busy")).withColumn(
+        "busy", F.when(F.col("busy") != "0", F.col("busy"))))
 
     usual = member.where(~is_busy).select("author", "subreddit")
     pairs = usual.join(usual.toDF("author", "related"), "author").where("subreddit <> related").groupBy("subreddit", "related").agg(
@@ -151,16 +154,18 @@ def related_forums_of(rows: DataFrame, top: int = RELATED, busy: int = BUSY_FORU
     def first(*by: str) -> Column:  # one more than asked for, as a forum may meet itself
         return F.row_number().over(Window.partitionBy(*by).orderBy("authors", "related")) <= top + 1
 
-    named = forums.where(F.size("busy") > 0).withColumnRenamed("subreddit", "related")
+    named = forums.where(F.col("busy").isNotNull()).withColumnRenamed("subreddit", "related")
     smallest = named.withColumn("first", first("busy")).where("first").select(F.col("busy").alias("other"), "related", "authors")
-    sets = named.select("busy").distinct().select("busy", F.explode("busy").alias("author"))
+    sets = materialize(member.where(is_busy).join(forums, "subreddit").select("busy", "author").distinct())
     common = sets.join(sets.toDF("other", "author"), "author").groupBy("busy", "other").agg(F.count("*").alias("common"))
+    common = materialize(common)
     best = common.join(smallest, "other").withColumn("first", first("busy", "common")).where("first").select("busy", "related")
     by_busy = forums.join(best, "busy").where("subreddit <> related").select("subreddit", "related", F.lit(0).cast("bigint").alias("usual"))
 
     found = pairs.union(by_busy).groupBy("subreddit", "related").agg(F.sum("usual").alias("usual"))
-    found = found.join(forums, "subreddit").join(forums.toDF("related", "other_authors", "other_busy"), "related")
-    found = found.withColumn("shared", F.col("usual") + F.size(F.array_intersect("busy", "other_busy")))
+    found = found.join(forums, "subreddit").join(forums.toDF("related", "other_authors", "other"), "related")
+    found = found.join(common, ["busy", "other"], "left")
+    found = found.withColumn("shared", F.col("usual") + F.coalesce("common", F.lit(0)))
     found = found.withColumn("similarity", F.col("shared") / (F.col("authors") + F.col("other_authors") - F.col("shared")))
     order = Window.partitionBy("subreddit").orderBy(F.desc("similarity"), "related")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(

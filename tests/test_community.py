@@ -97,3 +97,13 @@ def test_related_forums_with_busy_authors(spark):
     table = spark.createDataFrame(rows, "subreddit string, author string")
     for busy in (0, 3, 25, 1000):
         assert {tuple(r) for r in community.related_forums_of(table, 3, busy).collect()} == want
+
+
+def test_related_forums_keep_no_lists_of_authors(spark, monkeypatch):
+    """A forum's row stays small, however many busy authors it has."""
+    kept = []
+    monkeypatch.setattr(community, "materialize", lambda df: kept.append(df.schema) or df.localCheckpoint())
+    table = spark.createDataFrame([(f"f{f}", f"a{a}") for f in range(4) for a in range(30)], "subreddit string, author string")
+    found = community.related_forums_of(table, 3, 2).collect()
+    assert len(found) == 12 and {(r.shared, r.similarity) for r in found} == {(30, 1.0)}
+    assert kept and not any("array" in schema.simpleString() for schema in kept)
