@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldkit.ml.clusters import kmeans_labels
-from fieldkit.ml.forests import forest_votes, grow_forest
+from fieldkit.ml.forests import forest_predictions
 from fieldkit.ml.knn import knn_predict, majority_vote
 from fieldkit.ml.labels import decode, label_codes
 from fieldkit.ml.naive_bayes import fit_gaussian_nb
@@ -113,8 +113,7 @@ def extra_trees_city(spark: SparkSession, folder: str, trees: int = FOREST_TREES
     train, test = data.where("split = 'train'"), data.where("split = 'test'")
     codes, labels = _coded(train)
     train = _to_grow(train, codes)
-    model = grow_forest(train, len(labels), trees, SEED, random_thresholds=True)
-    return forest_votes(model, _rows(test, "city_label"), [*KEY, "city_label"]).select(
+    return forest_predictions(train, _rows(test, "city_label"), [*KEY, "city_label"], len(labels), trees, SEED, random_thresholds=True).select(
         *KEY, "city_label", decode(F.col("code"), labels).alias("predicted_city"))
 
 
@@ -127,8 +126,8 @@ def forest_out_of_bag(spark: SparkSession, folder: str, trees: int = FOREST_TREE
     rows = _to_grow(data, codes)
     out = []
     for seed, (name, random_thresholds) in enumerate((("random_forest", False), ("extra_trees", True)), SEED):
-        model = grow_forest(rows, len(labels), trees, seed, random_thresholds)
-        out.append(forest_votes(model, rows, [*KEY, "city_label"], out_of_bag=True).select(
+        found = forest_predictions(rows, rows, [*KEY, "city_label"], len(labels), trees, seed, random_thresholds, out_of_bag=True)
+        out.append(found.select(
             F.lit(name).alias("model"), *KEY, "city_label", "trees_out", decode(F.col("code"), labels).alias("predicted_city")))
     return out[0].union(out[1])
 
@@ -155,8 +154,8 @@ def ensemble_predictions(rows: DataFrame, trees: int = FOREST_TREES) -> tuple[Da
     grown = _to_grow(train, codes)
     votes = []
     for seed, random_thresholds in enumerate((False, True), SEED):  # random forest, extra trees
-        model = grow_forest(grown, len(labels), trees, seed, random_thresholds)
-        votes.append(forest_votes(model, _rows(targets, "_rid"), ["_rid"]).select("_rid", decode(F.col("code"), labels).alias("predicted")))
+        found = forest_predictions(grown, _rows(targets, "_rid"), ["_rid"], len(labels), trees, seed, random_thresholds)
+        votes.append(found.select("_rid", decode(F.col("code"), labels).alias("predicted")))
     nb = fit_gaussian_nb(train, FEATURES, "city_label")
     votes.append(targets.select("_rid", nb.predict().alias("predicted")))
     k = max(1, len(labels) // 2)
