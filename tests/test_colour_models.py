@@ -25,3 +25,12 @@ def test_forest_names_every_test_swatch(spark):
         assert sorted(own.select("R", "G", "B", "Label").collect()) == sorted(test.collect())
         assert own.where("predicted = Label").count() / own.count() > 0.65
     assert sorted(found.collect()) == sorted(colour.random_forest_colour(spark, tables).collect())
+
+
+def test_accuracy_of_every_model(spark):
+    tables = swatches(spark)
+    found = {r.model: r for r in colour.colour_models(spark, tables).collect()}
+    assert set(found) == {"bayes_rgb", "bayes_lab", "bayes_hsv", "knn_rgb", "knn_lab", "forest_rgb", "forest_lab"}
+    own = colour.random_forest_colour(spark, tables).where("features = 'rgb'").collect()
+    assert found["forest_rgb"].n_test == len(own)
+    assert abs(found["forest_rgb"].accuracy - np.mean([r.predicted == r.Label for r in own])) < 1e-12
