@@ -32,13 +32,13 @@ def upsert_latest(spark: SparkSession, table_dir: str, batch: DataFrame, key: st
                   version_col: str = "retrieved_on", buckets: int = 64) -> int:
     """Merge ``batch`` into the table under ``table_dir``; returns the new version number.
 
-    Rows are written clustered by a hash of the key, so a version's files each hold a
-    disjoint range of keys."""
+    Rows are written clustered by a hash of the key, so no key is in two files of a version.
+    They are dealt out once: the newest row of a key is found where it is written."""
     current = read_current(spark, table_dir)
     rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    merged = latest(rows, key, version_col)
+    merged = latest(rows.repartition(buckets, key), key, version_col)
     # a folder left uncommitted by an interrupted merge is skipped, not replaced
     existing = version_numbers(spark, table_dir)
     nxt = (existing[-1] + 1) if existing else 0
-    merged.repartition(buckets, key).write.parquet(version_path(table_dir, nxt))
+    merged.write.parquet(version_path(table_dir, nxt))
     return nxt
