@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from fieldkit.ml.knn import nearest_rows
 from fieldkit.plans import colour
 
 
@@ -34,3 +35,16 @@ def test_accuracy_of_every_model(spark):
     own = colour.random_forest_colour(spark, tables).where("features = 'rgb'").collect()
     assert found["forest_rgb"].n_test == len(own)
     assert abs(found["forest_rgb"].accuracy - np.mean([r.predicted == r.Label for r in own])) < 1e-12
+
+
+def test_reading_accuracies_again_grows_no_forest(spark):
+    found = colour.colour_models(spark, swatches(spark, 200))
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nearest_rows_with_many_ties():
+    rng = np.random.default_rng(3)
+    for rows, k in ((5, 3), (40, 40), (129, 100), (1000, 8)):
+        train, query = (rng.integers(0, 6, (3, n)) / 5 for n in (rows, 60))
+        distance = np.sqrt(((query[:, :, None] - train[:, None, :]) ** 2).sum(axis=0))
+        assert (nearest_rows(train, query, k) == np.argsort(distance, axis=1, kind="stable")[:, :k]).all()
