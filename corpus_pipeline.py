@@ -13,6 +13,8 @@ from fieldkit.llm import langid, leaks, lines, near, packing
 from fieldkit.llm.scratch import saved, without
 from fieldkit.sources.tables import load
 
+KNOWN_WORDS = 60_000  # whose token ids a process remembers, few because memory of the stages before is still in use
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents with a language; null texts and texts without a letter go. A missing ``lang`` is filled with the
@@ -50,7 +52,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Place of every token piece in the training sequences."""
-    return packing.pack_documents(docs.select("doc_id", "text"))
+    return packing.pack_documents(docs.select("doc_id", "text"), known_words=KNOWN_WORDS)
 
 
 STAGES = [

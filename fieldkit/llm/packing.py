@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldkit.llm.numbering import number_rows
 from fieldkit.llm.scratch import saved
-from fieldkit.llm.tokens import shared_encoder, tokenizer_json
+from fieldkit.llm.tokens import ENTRIES, shared_encoder, tokenizer_json
 from fieldkit.llm.words import slices
 from fieldkit.sources.tables import load
 
@@ -72,12 +72,13 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarray:
     return np.array(rows, np.int64).reshape(-1, 4)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end: int = 1, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end: int = 1, capacity: int = CAPACITY, known_words: int = ENTRIES) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``: documents as ids with ``end`` after the last, cut
-    only where they are longer than ``capacity``. Null texts are empty."""
+    only where they are longer than ``capacity``. Null texts are empty. Each Python process remembers the ids of about
+    ``known_words`` words: fewer take less memory and more time."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer, end)
+        encoder = shared_encoder(tokenizer, end, known_words)
         for batch in batches:
             for rows in slices(batch, "text"):
                 ids, starts = encoder(rows["text"].to_pylist())
@@ -119,9 +120,9 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return ranked.select(*names, "rank").mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizers: str | None = None, known_words: int = ENTRIES) -> DataFrame:
     """Tokenise ``docs`` (``doc_id``, ``text``) and pack all pieces. Rows with the same id are separate documents."""
-    return packed(token_pieces(docs, tokenizer_json("word_bpe_49k.json", tokenizers)))
+    return packed(token_pieces(docs, tokenizer_json("word_bpe_49k.json", tokenizers), known_words=known_words))
 
 
 def pack_corpus(spark: SparkSession, tables: str) -> DataFrame:

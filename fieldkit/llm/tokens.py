@@ -15,6 +15,7 @@ VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 ALPHABET = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in set(VISIBLE))}
 WORD = re.compile(r"( ?)([^\W\d_]+)([!-/:-@\[-`{-~]*)")
 OTHER_SPACE = re.compile(r"[^\S \n]|\0")
+ENTRIES = 1_000_000  # known words take about 170 bytes each
 PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+$")
 
 
@@ -31,7 +32,7 @@ class Encoder:
     before it is encoded once and looked up from then on. At most ``entries`` are kept between
     batches. Texts with rare white space are encoded whole."""
 
-    def __init__(self, definition: str, end: int, entries: int = 1_000_000) -> None:
+    def __init__(self, definition: str, end: int, entries: int = ENTRIES) -> None:
         self.tokenizer, self.end, self.entries = Tokenizer.from_str(definition), end, entries
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.spaces = ids("a b") != ids("a") + ids("b")  # white space has ids of its own
@@ -90,6 +91,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(definition: str, end: int) -> Encoder:
+def shared_encoder(definition: str, end: int, entries: int = ENTRIES) -> Encoder:
     """The encoder of this Python process, so that the tasks that it runs share the known words."""
-    return Encoder(definition, end)
+    return Encoder(definition, end, entries)

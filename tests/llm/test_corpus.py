@@ -156,6 +156,16 @@ def test_encoder_equals_the_tokenizer(name, end):
         assert ids[starts[i]:starts[i + 1]].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, end]
 
 
+def test_few_known_words_give_the_same_pieces(spark, docs):
+    tokenizer = tokenizer_json("word_bpe_49k.json")
+    encoder = Encoder(tokenizer, 1, 50)
+    for start in range(0, 1000, 20):
+        encoder([" ".join(f"w{i}" for i in range(start, start + 20))])
+        assert len(encoder.known) <= 50 + 20
+    few, many = (packing.token_pieces(docs, tokenizer, known_words=n).collect() for n in (3, 1000))
+    assert sorted(map(repr, few)) == sorted(map(repr, many))
+
+
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     files = sequences.write_sequences(docs, f"file://{tmp_path}/out", tokenizer_json("byte_bpe_50k.json"), length=64)
     got = sequences.read_documents(files).orderBy("start").collect()
