@@ -156,6 +156,19 @@ def test_encoder_equals_the_tokenizer(name, end):
         assert ids[starts[i]:starts[i + 1]].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, end]
 
 
+def test_known_words_and_marks_are_not_encoded_again():
+    encoder, encoded = Encoder(tokenizer_json("byte_bpe_50k.json"), 0), []
+
+    class Counting:
+        def tokenize(self, word, model=encoder.model):
+            encoded.append(word)
+            return model.tokenize(word)
+
+    encoder.model = Counting()
+    encoder(["so été so été, so été. so, été!)"])
+    assert len(encoded) == len(set(encoded)) == 3  # "so" with and without a space before it, and "été"
+
+
 def test_few_known_words_give_the_same_pieces(spark, docs):
     tokenizer = tokenizer_json("word_bpe_49k.json")
     encoder = Encoder(tokenizer, 1, 50)
