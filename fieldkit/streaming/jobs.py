@@ -29,6 +29,7 @@ from fieldkit.operators.groups import rows_at_group_max
 from fieldkit.plans.accesslog import parse_access_lines
 from fieldkit.plans.pagecounts import parse_pagecounts, popular_pages_of
 from fieldkit.plans.weather import clean_tmax
+from fieldkit.session import STATE_CONF
 from fieldkit.sources.comments import COMMENT_SCHEMA
 from fieldkit.sources.files import committed_versions, version_path
 from fieldkit.sources.weather import OBSERVATION_SCHEMA
@@ -36,9 +37,18 @@ from fieldkit.sources.weather import OBSERVATION_SCHEMA
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, processing_time: str,
            mode: str, sink) -> StreamingQuery:
+    """Start the query; its state is kept on disk unless the session says otherwise."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-    return sink(w).start()
+    conf = df.sparkSession.conf
+    missing = {k: v for k, v in STATE_CONF.items() if conf.get(k, None) is None}
+    try:
+        for k, v in missing.items():
+            conf.set(k, v)
+        return sink(w).start()  # a query keeps the settings that it started with
+    finally:
+        for k in missing:
+            conf.unset(k)
 
 
 def _publish_versions(out_dir: str, finalize=None):

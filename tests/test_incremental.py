@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldkit.operators.upsert import read_current, upsert_latest
 from fieldkit.plans.forum import forum_averages
+from fieldkit.session import STATE_CONF
 from fieldkit.sources.comments import COMMENT_COLUMNS
 from fieldkit.sources.tables import load
 from fieldkit.streaming import jobs
@@ -50,3 +51,23 @@ def test_stream_group_averages_survives_restart(spark, sf0001):
     assert joined.where(~((F.col("avg_score").isNull() & F.col("w").isNull())
                           | (F.abs(F.col("avg_score") - F.col("w")) < 1e-9))).count() == 0
     assert os.path.isdir(ckpt)
+
+
+def test_stream_state_is_kept_on_disk(spark):
+    key, memory = next(iter(STATE_CONF)), "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    kept = []
+    for begun_in_memory in (False, True):
+        landing, out, ckpt = _scratch("landing"), _scratch("out"), _scratch("ckpt")
+        for arrival in (0, 1):  # comments made up for the test; five of them come twice
+            spark.range(5 * arrival, 5 * arrival + 10).select(
+                F.col("id").cast("string").alias("id"), F.lit("1400000000").alias("created_utc"), F.lit("made-up").alias("subreddit")
+            ).write.mode("append").json(landing)
+            if begun_in_memory and not arrival:
+                spark.conf.set(key, memory)
+            query = jobs.stream_daily_comment_counts(spark, landing, out, ckpt)
+            jobs.run(query)
+            spark.conf.unset(key)
+            kept.append(all(any("rocksdb" in m for m in s.customMetrics) for s in query.lastProgress.stateOperators))
+        assert [r.comment_count for r in jobs.read_published(spark, out).collect()] == [15]
+    assert kept == [True, True, False, False]  # a stream goes on with the kind of state that it began with
+    assert not [k for k in STATE_CONF if spark.conf.get(k, None)]
